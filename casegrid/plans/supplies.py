@@ -101,3 +101,52 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     both = _feed(spark, tables_dir).unionByName(read_table(spark, tables_dir, "case_feed"))
     return M.feed_duplicates(both)
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names),
+# stating the same answers declaratively; tests compare the queries with them.
+
+OFFSET_RANGES_SQL = """
+SELECT topic, "partition", min("offset") AS first_offset, max("offset") + 1 AS next_offset,
+       count(DISTINCT "offset") AS messages
+FROM supply_feed GROUP BY topic, "partition"
+"""
+
+STORED_OFFSETS_SQL = """
+SELECT topic, "partition", groupid, "offset", committed_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic, "partition", groupid
+                               ORDER BY committed_at DESC, "offset" DESC) AS rn
+  FROM offset_commits
+  WHERE topic IS NOT NULL AND "partition" IS NOT NULL AND groupid IS NOT NULL
+    AND "offset" IS NOT NULL)
+WHERE rn = 1
+"""
+
+CONSUMER_LAG_SQL = f"""
+WITH stored AS ({STORED_OFFSETS_SQL}), ranges AS ({OFFSET_RANGES_SQL})
+SELECT s.topic, s."partition", s.groupid, s."offset" AS committed, r.next_offset,
+       r.next_offset - s."offset" AS lag
+FROM stored s JOIN ranges r ON s.topic = r.topic AND s."partition" = r."partition"
+"""
+
+FEED_DUPLICATES_SQL = """
+WITH feed AS (SELECT * FROM case_feed UNION ALL SELECT * FROM supply_feed),
+messages AS (SELECT topic, "partition", "offset", count(*) AS copies, any_value(value) AS value,
+                    bool_or(value IS NULL) AS is_null
+             FROM feed GROUP BY topic, "partition", "offset")
+SELECT topic, sum(copies)::BIGINT AS rows, count(*) AS messages,
+       (sum(copies) - count(*))::BIGINT AS landed_copies,
+       (count(DISTINCT value) + max(CASE WHEN is_null THEN 1 ELSE 0 END))::BIGINT AS distinct_values,
+       (count(*) - count(DISTINCT value) - max(CASE WHEN is_null THEN 1 ELSE 0 END))::BIGINT
+         AS repeated_values
+FROM messages GROUP BY topic
+"""
+
+RESUME_FROM_OFFSETS_SQL = f"""
+WITH stored AS ({STORED_OFFSETS_SQL}),
+positions AS (SELECT topic, "partition", "offset" AS stored FROM stored WHERE groupid = 'audit-export'),
+messages AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" AS ts FROM supply_feed)
+SELECT m.topic, m."partition", m."offset", m.ts
+FROM messages m LEFT JOIN positions p ON m.topic = p.topic AND m."partition" = p."partition"
+WHERE p.stored IS NULL OR m."offset" >= p.stored
+"""

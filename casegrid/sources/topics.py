@@ -32,13 +32,19 @@ def read_landed_topic(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE).parquet(path)
 
 
-def stream_landed_topic(spark: SparkSession, path: str,
+def stream_landed_topic(spark: SparkSession, folder: str, file_pattern: str | None = None,
                         files_per_batch: int | None = None) -> DataFrame:
-    """A landed topic copy as a stream; each new Parquet file is new input."""
+    """A landed topic copy as a stream; each new Parquet file in ``folder`` is new input.
+
+    ``file_pattern`` (a glob on file names) picks the topic's files when
+    the folder holds other tables too.
+    """
     reader = spark.readStream.schema(ENVELOPE)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return reader.parquet(folder)
 
 
 def read_kafka(spark: SparkSession, bootstrap: str, topic: str,
