@@ -19,21 +19,28 @@ def _path(name: str) -> str:
     return "$['" + name.replace("'", "\\'") + "']"
 
 
-def parse_object(text: Column) -> Column:
-    """Text -> VARIANT when it is one complete JSON object, else null.
+def parse_value(text: Column) -> Column:
+    """Text -> VARIANT when the whole text is exactly one JSON value, else null.
 
-    Trailing characters after the closing brace are refused, as a strict
-    JSON reader would refuse them.
+    ``try_parse_json`` stops after the first complete value and ignores
+    what follows, so the text is parsed wrapped in brackets: anything
+    after the value then breaks the array, or shows up as a second element.
     """
-    trimmed = F.trim(text)
-    # A complete JSON value that starts with "{" and ends with "}" is an object.
-    whole = trimmed.startswith("{") & trimmed.endswith("}")
-    return F.when(whole, F.try_parse_json(text))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
+    return F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
+def parse_object(text: Column) -> Column:
+    """Text -> VARIANT when it is one complete JSON object, else null."""
+    # A single JSON value whose text starts with "{" is an object.
+    return F.when(F.ltrim(text).startswith("{"), parse_value(text))
 
 
 def parse_array(text: Column) -> Column:
-    """Text -> ARRAY<VARIANT> when it is a JSON array, else null."""
-    return F.try_variant_get(F.try_parse_json(text), "$", "array<variant>")
+    """Text -> ARRAY<VARIANT> when it is one complete JSON array, else null."""
+    return F.when(F.ltrim(text).startswith("["),
+                  F.try_variant_get(parse_value(text), "$", "array<variant>"))
 
 
 def member(obj: Column, name: str) -> Column:
