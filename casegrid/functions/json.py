@@ -8,7 +8,7 @@ whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
@@ -48,6 +48,12 @@ def member(obj: Column, name: str) -> Column:
     return F.try_variant_get(obj, _path(name), "variant")
 
 
+def is_object(value: Column) -> Column:
+    """True when a VARIANT is a JSON object (checked without walking its contents)."""
+    return F.coalesce(F.try_variant_get(value, "$", "map<string,variant>").isNotNull(),
+                      F.lit(False))
+
+
 def json_type(value: Column) -> Column:
     """JSON type name of a VARIANT: STRING, BIGINT, DECIMAL(..), VOID for null..."""
     return F.schema_of_variant(value)
@@ -84,6 +90,38 @@ def as_integer(value: Column) -> Column:
     return F.when(is_integer(value), F.try_variant_get(value, "$", "bigint"))
 
 
+def members_as_text(obj: Column, names: list[str]) -> Column:
+    """Several members at once, each as its JSON text (strings unquoted), in a struct.
+
+    One cast of the object replaces a lookup per member. The struct is null
+    when the VARIANT is not an object; an absent or null member is null.
+    """
+    fields = ", ".join(f"`{n}`: string" for n in names)
+    return F.try_variant_get(obj, "$", f"struct<{fields}>")
+
+
+def count_from_text(text: Column) -> Column:
+    """A counter from a member's text: a JSON integer or quoted integer, else 0.
+
+    Numbers and strings give the same text, so ``12`` and ``"12"`` both
+    count, while ``12.5``, ``true`` or an overflowing integer read as 0.
+    """
+    value = F.when(text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
+    return F.coalesce(value, F.lit(0).cast("bigint"))
+
+
 def as_count(value: Column) -> Column:
     """A counter: its integer value, 0 when absent, null or not an integer."""
     return F.coalesce(as_integer(value), F.lit(0).cast("bigint"))
+
+
+def computed_once(df: DataFrame, columns: list[Column]) -> DataFrame:
+    """Select ``columns`` so that each is evaluated once per row.
+
+    A later filter on a decoded column would otherwise be pushed below the
+    projection with the decoding expressions copied into the predicate,
+    parsing every message again (filters get no common-subexpression
+    elimination). Columns produced by a generator cannot be pushed
+    through, so the row is emitted by ``inline`` of a one-element array.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))

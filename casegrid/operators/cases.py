@@ -36,9 +36,10 @@ def decode_case_messages(feed: DataFrame) -> DataFrame:
         *MESSAGE_ID, F.col("timestamp").alias("ts"),
         F.when(F.is_valid_utf8(text), J.parse_object(text)).alias("_obj"))
     obj = F.col("_obj")
-    members = ["dateTime", "statisticsData"] + _STRING_MEMBERS + _INT_MEMBERS
+    members = ["dateTime", "statisticsData"] + _STRING_MEMBERS
     extracted = parsed.select(*MESSAGE_ID, "ts", "_obj",
-                              *[J.member(obj, m).alias("_m_" + m) for m in members])
+                              *[J.member(obj, m).alias("_m_" + m) for m in members],
+                              J.members_as_text(obj, _INT_MEMBERS).alias("_ints"))
 
     def m(name):
         return F.col("_m_" + name)
@@ -49,14 +50,14 @@ def decode_case_messages(feed: DataFrame) -> DataFrame:
               .when(~J.is_string(m("dateTime")), F.lit("missing_day"))
               .when(~J.is_string(m("provinceShortName")), F.lit("missing_name"))
               .when(~is_province & ~J.is_string(m("cityName")), F.lit("missing_name")))
-    return extracted.select(
-        *MESSAGE_ID, "ts",
+    return J.computed_once(extracted, [
+        *[F.col(c) for c in MESSAGE_ID], F.col("ts"),
         kind.alias("kind"),
         J.as_string(m("dateTime")).alias("datetime"),
         *[J.as_string(m(c)).alias(c) for c in _STRING_MEMBERS],
-        *[J.as_count(m(c)).alias(c) for c in _INT_MEMBERS],
+        *[J.count_from_text(F.col("_ints")[c]).alias(c) for c in _INT_MEMBERS],
         J.as_text(m("statisticsData")).alias("statisticsData"),
-        reason.alias("reason"))
+        reason.alias("reason")])
 
 
 def accepted_records(decoded: DataFrame) -> DataFrame:

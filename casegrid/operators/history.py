@@ -38,14 +38,14 @@ def history_elements(records: DataFrame) -> DataFrame:
         J.parse_array(F.col("statisticsData")).alias("_arr"))
     exploded = provinces.select("locationId", "provinceShortName", *RECORD_ORDER,
                                 F.posexplode("_arr").alias("pos", "_el"))
-    el = F.col("_el")
-    with_id = exploded.select(
-        "*",
-        F.startswith(J.json_type(el), F.lit("OBJECT")).alias("_is_obj"),
-        J.as_text(J.member(el, "dateId")).alias("dateId"))
-    kept = with_id.where(F.col("_is_obj") & F.col("dateId").isNotNull())
-    return kept.select("locationId", "dateId", "provinceShortName",
-                       *[J.as_count(J.member(el, c)).alias(c) for c in HISTORY_COUNTERS],
+    fields = F.col("_f")
+    with_fields = J.computed_once(exploded, [
+        *[F.col(c) for c in ("locationId", "provinceShortName", *RECORD_ORDER, "pos")],
+        J.members_as_text(F.col("_el"), ["dateId", *HISTORY_COUNTERS]).alias("_f")])
+    # A null struct means the element is not an object; a null dateId means it has none.
+    kept = with_fields.where(fields["dateId"].isNotNull())
+    return kept.select("locationId", fields["dateId"].alias("dateId"), "provinceShortName",
+                       *[J.count_from_text(fields[c]).alias(c) for c in HISTORY_COUNTERS],
                        *RECORD_ORDER, "pos").select(*HISTORY_COLUMNS, *RECORD_ORDER, "pos")
 
 

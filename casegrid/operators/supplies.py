@@ -36,8 +36,9 @@ def decode_movement_messages(feed: DataFrame) -> DataFrame:
     reason = (F.when(obj.isNull(), F.lit("bad_json"))
               .when(name.isNull() | num.isNull(), F.lit("missing_field"))
               .when(~F.coalesce(kind.isin(KINDS), F.lit(False)), F.lit("unknown_kind")))
-    return members.select(*MESSAGE_ID, "ts", name.alias("name"), kind.alias("from"),
-                          num.alias("num"), reason.alias("reason"))
+    return J.computed_once(members, [*[F.col(c) for c in MESSAGE_ID], F.col("ts"),
+                                     name.alias("name"), kind.alias("from"),
+                                     num.alias("num"), reason.alias("reason")])
 
 
 def decode_movements(feed: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from casegrid.sources.tables import read_table
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "case_feed")
+    return read_table(spark, tables_dir, "case_feed", spread=True)
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from casegrid.sources.tables import read_table
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "supply_feed")
+    return read_table(spark, tables_dir, "supply_feed", spread=True)
 
 
 def _movements(spark, tables_dir):

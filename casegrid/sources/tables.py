@@ -16,11 +16,29 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str,
-               schema: StructType | None = None) -> DataFrame:
+               schema: StructType | None = None, spread: bool = False) -> DataFrame:
     """Scan one landed Parquet table with its declared schema.
 
     Column pruning and filter pushdown reach the Parquet scan because the
     result is a plain relation; callers select and filter afterwards.
+    With ``spread`` the rows are first spread over all cores when the scan
+    has fewer input splits than that (see ``spread_rows``).
     """
     schema = schema or TABLE_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(tables_dir, name))
+    df = spark.read.schema(schema).parquet(table_path(tables_dir, name))
+    return spread_rows(df) if spread else df
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Give CPU-heavy per-row work (JSON and HTML parsing) every core.
+
+    A table stored as a few large files (or one row group) scans as a few
+    tasks, and all decoding would run in those tasks. When the scan has
+    fewer splits than the session's default parallelism, rows are
+    redistributed round-robin first. A large input already has more splits
+    than cores, and is returned unchanged, without a shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)
