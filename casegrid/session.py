@@ -33,22 +33,22 @@ def build_session(master: str | None = None, app_name: str = "casegrid",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and job stores.
 
-    On a cluster the setting must name storage every executor can reach.
-    Only a local-mode session without the setting gets a fresh folder of
-    its own, which is then recorded in the session.
+    It is the folder named by ``spark.checkpoint.dir`` (or one already given
+    to ``SparkContext.setCheckpointDir``). On a cluster it must be storage
+    every executor can reach; only a local-mode session without either gets
+    a fresh folder of its own.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a folder shared by all executors")
         path = tempfile.mkdtemp(prefix="casegrid-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd"))
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(os.path.join(path, "rdd"))
     return path
 
 

@@ -61,9 +61,11 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[st
 
 
 def publish_partitions(spark: SparkSession, rows: DataFrame, path: str, partition: str) -> None:
-    """Replace whole partitions with freshly computed rows (results of touched keys)."""
-    shared_dir(spark)
-    replace_partitions(rows.checkpoint(eager=True), path, partition)
+    """Replace whole partitions with freshly computed rows (results of touched keys).
+
+    ``rows`` must not be computed from the table at ``path`` itself.
+    """
+    replace_partitions(rows, path, partition)
 
 
 def upsert_jdbc(updates: DataFrame, url: str, table: str, keys: Sequence[str],

@@ -18,6 +18,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 from casegrid.operators import supplies as P
 from casegrid.schemas import LEDGER_COLUMNS
 from casegrid.session import shared_dir
+from casegrid.sources.tables import spread_rows
 from casegrid.streaming.ledger import (POSITIONS, advance_positions, fold, fresh_messages,
                                        read_version, trigger_options, write_version)
 
@@ -41,7 +42,7 @@ def process_supply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, r
     positions = read_version(spark, paths["positions"], POSITIONS, batch_id)
     if positions is not None:
         positions = positions.where(F.col("groupid") == group)
-    fresh = fresh_messages(batch, positions)
+    fresh = fresh_messages(spread_rows(batch), positions)
 
     decoded = P.decode_movement_messages(fresh)
     accepted = decoded.where(F.col("reason").isNull()).select(
