@@ -33,6 +33,14 @@ def int_as_key(value: Column) -> Column:
     return F.unhex(F.lpad(F.hex(unsigned), 8, "0"))
 
 
+def partition_by_key(df: DataFrame, key: str, partitions: int) -> DataFrame:
+    """Adds the topic ``partition`` a keyed record goes to: key mod ``partitions``.
+
+    ``pmod`` keeps negative keys in range; the Kafka sink honours the column.
+    """
+    return df.withColumn("partition", F.pmod(F.col(key), F.lit(partitions)).cast("int"))
+
+
 def topic_replay(feed: DataFrame) -> DataFrame:
     """Every distinct message with its key as an integer and its value as text.
 
