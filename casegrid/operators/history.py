@@ -67,16 +67,20 @@ def national_trend_raw(records: DataFrame) -> DataFrame:
 
 
 def history_revisions(records: DataFrame) -> DataFrame:
-    """History days whose cumulative confirmed count changed between crawls."""
-    elements = history_elements(records)
+    """History days whose cumulative confirmed count changed between crawls.
+
+    Two plain aggregation levels (per value, then per day) instead of a
+    distinct count, so no row is expanded and both levels combine map-side.
+    """
     order = F.struct(*[F.col(c) for c in RECORD_ORDER], F.col("pos"))
-    return (elements.groupBy(*HISTORY_KEY)
-            .agg(F.count_distinct("confirmedCount").alias("versions"),
-                 F.min_by("confirmedCount", order).alias("first_value"),
-                 F.max_by("confirmedCount", order).alias("last_value"))
-            .where(F.col("versions") > 1)
-            .select(*HISTORY_KEY, F.col("versions").cast("bigint"),
-                    "first_value", "last_value"))
+    per_value = (history_elements(records)
+                 .groupBy(*HISTORY_KEY, "confirmedCount")
+                 .agg(F.min(order).alias("_first"), F.max(order).alias("_last")))
+    return (per_value.groupBy(*HISTORY_KEY)
+            .agg(F.count(F.lit(1)).cast("bigint").alias("versions"),
+                 F.min_by("confirmedCount", "_first").alias("first_value"),
+                 F.max_by("confirmedCount", "_last").alias("last_value"))
+            .where(F.col("versions") > 1))
 
 
 def history_increment_mismatch(history: DataFrame) -> DataFrame:

@@ -14,13 +14,14 @@ COMMIT_KEY = ["topic", "partition", "groupid"]
 def offset_ranges(feed: DataFrame) -> DataFrame:
     """Per topic partition: first offset, next offset and number of distinct messages.
 
-    Landed copies are dropped by the distinct count; the aggregate is
-    partial per task, so its shuffle carries one row per partition and task.
+    Landed copies collapse in a first grouping by message id; both levels
+    combine map-side, and only offsets (never values) are shuffled.
     """
-    return (feed.groupBy(*PARTITION_KEY)
+    offsets = feed.select(*PARTITION_KEY, "offset").distinct()
+    return (offsets.groupBy(*PARTITION_KEY)
             .agg(F.min("offset").alias("first_offset"),
                  (F.max("offset") + 1).alias("next_offset"),
-                 F.count_distinct("offset").cast("bigint").alias("messages")))
+                 F.count(F.lit(1)).cast("bigint").alias("messages")))
 
 
 def stored_offsets(commits: DataFrame) -> DataFrame:
