@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casegrid.functions import json as J
-from casegrid.functions.ordering import blocked_running
 from casegrid.functions.time import MICROS_PER_HOUR, local_date
 from casegrid.operators.messages import MESSAGE_ID, distinct_messages
 from casegrid.schemas import LEDGER_COLUMNS, MOVEMENT_KINDS
@@ -106,14 +105,27 @@ def daily_item_flow(movements: DataFrame, utc_offset_hours: int = 8) -> DataFram
 def first_negative_stock(signed: DataFrame) -> DataFrame:
     """Per item, the first movement after which its running stock is below zero.
 
-    The running sum is computed per hour block of ``ts`` (the leading order
-    column), so one very large item is scanned by many tasks; the carry
-    into each block is the stock of all earlier hours.
+    Movements are grouped in hour blocks of ``ts`` (the leading order
+    column). A small per-block aggregate gives each block's carry (stock
+    before it) and the sum of its negative movements. The first crossing
+    can only lie in a block whose carry is not negative and whose carry
+    plus negative sum is: only those blocks are sorted and scanned, each
+    by its own task, so a very large item is neither sorted whole nor
+    held in one task.
     """
-    running = blocked_running(
-        signed.select(*MOVEMENT_ORDER, "name", "stock"), keys=["name"],
-        block=F.floor(F.unix_micros("ts") / F.lit(MICROS_PER_HOUR)),
-        order=MOVEMENT_ORDER, value="stock", how="sum", out="running_stock")
+    block = F.floor(F.unix_micros("ts") / F.lit(MICROS_PER_HOUR))
+    moves = signed.select(*MOVEMENT_ORDER, "name", "stock").withColumn("_block", block)
+    blocks = (moves.groupBy("name", "_block")
+              .agg(F.sum("stock").alias("_sum"),
+                   F.sum(F.when(F.col("stock") < 0, F.col("stock")).otherwise(0)).alias("_neg")))
+    before = Window.partitionBy("name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    candidates = (blocks.withColumn("_carry", F.coalesce(F.sum("_sum").over(before), F.lit(0)))
+                  .where((F.col("_carry") >= 0) & (F.col("_carry") + F.col("_neg") < 0))
+                  .select("name", "_block", "_carry"))
+    inside = (Window.partitionBy("name", "_block").orderBy(*MOVEMENT_ORDER)
+              .rowsBetween(Window.unboundedPreceding, 0))
+    running = (moves.join(candidates, ["name", "_block"])
+               .withColumn("running_stock", F.col("_carry") + F.sum("stock").over(inside)))
     order = F.struct(*[F.col(c) for c in MOVEMENT_ORDER])
     first = (running.where(F.col("running_stock") < 0)
              .groupBy("name")

@@ -2,7 +2,6 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from casegrid.plans import cases as case_plans
