@@ -192,3 +192,16 @@ def imported_ratio(imported: DataFrame, snapshot: DataFrame) -> DataFrame:
                          F.when(F.col("confirmedCount") != 0,
                                 imp.cast("double") / F.col("confirmedCount").cast("double"))
                          .alias("ratio"))
+
+
+def recovery_rate(snapshot: DataFrame) -> DataFrame:
+    """Share of each province's cumulative confirmed cases that are cured, per crawl day.
+
+    recovery_rate = curedCount / confirmedCount, null when confirmedCount is 0;
+    fatality_rate likewise with deadCount.
+    """
+    confirmed = F.col("confirmedCount").cast("double")
+    return snapshot.select(
+        "datetime", "locationId", "provinceShortName", "confirmedCount", "curedCount", "deadCount",
+        F.when(confirmed != 0, F.col("curedCount") / confirmed).alias("recovery_rate"),
+        F.when(confirmed != 0, F.col("deadCount") / confirmed).alias("fatality_rate"))

@@ -132,3 +132,22 @@ def first_negative_stock(signed: DataFrame) -> DataFrame:
              .agg(F.min_by(F.struct(*MOVEMENT_ORDER, "running_stock"), order).alias("_f")))
     return first.select("name", "_f.ts", "_f.topic", "_f.partition", "_f.offset",
                         F.col("_f.running_stock").cast("bigint").alias("running_stock"))
+
+
+def days_of_cover(balance: DataFrame, flow: DataFrame, days: int = 14) -> DataFrame:
+    """How many days each item's stock lasts at its recent rate of consumption plus demand.
+
+    The rate is the unsigned consumption (消耗) and demand (需求) quantity over
+    the last ``days`` calendar days of the whole flow table, divided by
+    ``days``. days_of_cover is stock / rate: null when the rate is 0, and 0
+    when stock is not positive.
+    """
+    last = flow.agg(F.max("day")).scalar()
+    recent = (flow.where((F.col("from").isin("消耗", "需求"))
+                         & (F.col("day") > F.date_sub(last, days)))
+              .groupBy("name").agg((F.sum("quantity") / F.lit(float(days))).alias("daily_use")))
+    joined = balance.select("name", "stock").join(recent, "name", "left")
+    rate = F.coalesce(F.col("daily_use"), F.lit(0.0))
+    cover = (F.when(F.col("stock") <= 0, F.lit(0.0))
+             .when(rate > 0, F.col("stock") / rate))
+    return joined.select("name", "stock", rate.alias("daily_use"), cover.alias("days_of_cover"))

@@ -171,6 +171,10 @@ def increment_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Fc.increment_anomalies(_history(spark, tables_dir))
 
 
+def recovery_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.recovery_rate(_snapshot(spark, tables_dir))
+
+
 # Dashboard requests. ``day`` defaults to the newest crawl day of the snapshot.
 
 def _day(snapshot: DataFrame, day: str | None):

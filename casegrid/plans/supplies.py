@@ -81,6 +81,12 @@ def supply_demand_forecast(spark: SparkSession, tables_dir: str, horizon: int =
     return Fc.supply_demand_forecast(_movements(spark, tables_dir), horizon)
 
 
+def supply_days_of_cover(spark: SparkSession, tables_dir: str, days: int = 14) -> DataFrame:
+    movements = _movements(spark, tables_dir)
+    return P.days_of_cover(P.inventory_balance(P.signed_movements(movements)),
+                           P.daily_item_flow(movements), days)
+
+
 def offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.offset_ranges(_feed(spark, tables_dir))
 

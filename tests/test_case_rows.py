@@ -113,3 +113,11 @@ def test_dashboard_ties_and_defaults(feed):
     assert [(r["rank"], r["name"], r["value"]) for r in top] == [(1, "乙", 1), (2, "甲", 1)]
     shares = R.topk_share(R.top_high_risk(C.risk_areas(records), day)).collect()
     assert [r["share"] for r in shares] == [50.0, 50.0]
+
+
+def test_recovery_rate(feed):
+    records = C.accepted_records(C.decode_case_messages(feed))
+    rates = {(r["datetime"], r["locationId"]): r for r in C.recovery_rate(
+        C.province_snapshot(records)).collect()}
+    assert rates[("2022-03-01", 100)]["recovery_rate"] == 0.0
+    assert rates[("2022-03-02", 200)]["fatality_rate"] == 0.0

@@ -137,3 +137,16 @@ def test_heavy_hitters_bounds(spark, small_dir):
             assert abs(got[name] - share) <= 0.1 * share
         if share < 4:
             assert name not in got
+
+
+def test_days_of_cover(spark, small_dir):
+    accepted, _ = model.decode_movements(model.load(small_dir, "supply_feed"))
+    inventory = model.inventory(accepted)
+    cover = {r["name"]: r for r in plans.supply_days_of_cover(spark, small_dir).collect()}
+    assert set(cover) == set(inventory)
+    for name, r in cover.items():
+        assert r["stock"] == inventory[name][5]
+        if r["stock"] <= 0:
+            assert r["days_of_cover"] == 0.0
+        elif r["daily_use"] > 0:
+            assert abs(r["days_of_cover"] * r["daily_use"] - r["stock"]) < 1e-6
