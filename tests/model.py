@@ -267,3 +267,62 @@ def extract_payload(pages):
         day = (p["fetched_at"] + timedelta(hours=8)).strftime("%Y-%m-%d")
         out[p["fetch_id"]] = (day, payload, n)
     return out
+
+
+def _crawl_day(ts):
+    return (ts + timedelta(hours=8)).strftime("%Y-%m-%d")
+
+
+def crawl(pages):
+    """(records, rejects) of the crawl job, following the written rules."""
+    payloads = extract_payload(pages)
+    docs = defaultdict(list)
+    for p in pages:
+        if p["url"].endswith("/board/overview") or p["status"] != 200 or p["body"] is None:
+            continue
+        try:
+            body = json.loads(p["body"])
+        except ValueError:
+            continue
+        if isinstance(body, dict) and isinstance(body.get("data"), list):
+            docs[(p["url"], _crawl_day(p["fetched_at"]))].append(
+                (p["fetched_at"], p["fetch_id"], body["data"]))
+    counters = FIVE + AREA
+    records, rejects = [], set()
+    for p in pages:
+        if not p["url"].endswith("/board/overview"):
+            continue
+        if p["status"] != 200:
+            rejects.add((p["fetch_id"], None, "http_status"))
+            continue
+        found = payloads.get(p["fetch_id"])
+        if found is None or found[2] is None:
+            rejects.add((p["fetch_id"], None, "no_payload"))
+            continue
+        day = _crawl_day(p["fetched_at"])
+        for prov in json.loads(found[1]):
+            def s(o, k):
+                return o.get(k) if isinstance(o.get(k), str) else None
+            loc = as_int(prov.get("locationId"))
+            url = prov.get("statisticsData")
+            url = url if isinstance(url, str) or url is None else json.dumps(url)
+            history = [d for d in docs.get((url, day), []) if d[0] >= p["fetched_at"]]
+            base = {"fetch_id": p["fetch_id"], "datetime": day,
+                    "provinceName": s(prov, "provinceName"),
+                    "provinceShortName": s(prov, "provinceShortName")}
+            if history:
+                data = min(history, key=lambda d: (d[0], d[1]))[2]
+                records.append({**base, "kind": "province", "cityName": None, "locationId": loc,
+                                "parentLocationId": None,
+                                **{c: count(prov.get(c)) for c in counters},
+                                "history_days": len(data)})
+            else:
+                rejects.add((p["fetch_id"], loc, "no_history"))
+            cities = prov.get("cities")
+            for c in cities if isinstance(cities, list) else []:
+                if not isinstance(c, dict):
+                    continue
+                records.append({**base, "kind": "city", "cityName": s(c, "cityName"),
+                                "locationId": as_int(c.get("locationId")), "parentLocationId": loc,
+                                **{k: count(c.get(k)) for k in counters}, "history_days": None})
+    return records, rejects
