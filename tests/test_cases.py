@@ -157,3 +157,65 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
 def test_day_filter_of_missing_day_is_empty(spark, small_dir):
     assert plans.national_summary_on(spark, small_dir, day="1999-01-01").count() == 0
     assert plans.top_imported(spark, small_dir, day="1999-01-01").count() == 0
+
+
+def test_map_joins_match_model(spark, folder, decoded_model):
+    records, _ = decoded_model
+    snap = model.province_snapshot(records)
+    newest = max(k[0] for k in snap)
+    regions = model.load(folder, "map_regions")
+    values = [(r["provinceShortName"], r["confirmedCount"]) for k, r in snap.items() if k[0] == newest]
+    want = []
+    for region in regions:
+        matched = [v for n, v in values if n == region["region_name"]]
+        want.append((region["region_name"], sum(matched) if matched else None, len(matched)))
+    assert rows(plans.region_values(spark, folder)) == sorted(want, key=repr)
+    names = {r["provinceShortName"] for r in snap.values()}
+    labels = {r["region_name"] for r in regions}
+    unmatched = [(n, "feed_only") for n in names - labels] + [(n, "map_only") for n in labels - names]
+    assert rows(plans.unmatched_regions(spark, folder)) == sorted(unmatched, key=repr)
+
+
+def test_facility_comparison_matches_model(spark, folder, decoded_model):
+    records, _ = decoded_model
+    snap = model.province_snapshot(records)
+    newest = max(k[0] for k in snap)
+    day = [r for k, r in snap.items() if k[0] == newest]
+    top = sorted(day, key=lambda r: (-r["detectOrgCount"], r["provinceShortName"].encode(),
+                                     r["locationId"]))[:5]
+    want = []
+    for rank, r in enumerate(top, 1):
+        same = [v for v in day if v["provinceShortName"] == r["provinceShortName"]]
+        pick = next((v for v in same if v["locationId"] == r["locationId"]), same[0] if same else None)
+        want.append((rank, r["provinceShortName"], r["detectOrgCount"],
+                     pick["vaccinationOrgCount"] if pick else None))
+    assert rows(plans.facility_comparison(spark, folder)) == sorted(want, key=repr)
+
+
+def test_gaps_and_filled_series_match_model(spark, folder, decoded_model):
+    from datetime import date, timedelta
+    records, _ = decoded_model
+    snap = model.province_snapshot(records)
+    per = {}
+    for (day, loc), r in snap.items():
+        try:
+            d = date.fromisoformat(day)
+        except ValueError:
+            continue
+        if d.strftime("%Y-%m-%d") == day:
+            per.setdefault(loc, {})[d] = r
+    last = max(d for days in per.values() for d in days)
+    gaps, filled = [], []
+    for loc, days in per.items():
+        first, final = min(days), max(days)
+        d, current = first, None
+        while d <= last:
+            if d in days:
+                current = days[d]
+            elif first < d < final:
+                gaps.append((loc, d.strftime("%Y-%m-%d")))
+            filled.append((d.strftime("%Y-%m-%d"), loc, current["provinceShortName"],
+                           *[current[c] for c in FIVE_COUNTERS], d in days))
+            d += timedelta(days=1)
+    assert rows(plans.reporting_gaps(spark, folder)) == sorted(gaps, key=repr)
+    assert rows(plans.filled_province_series(spark, folder)) == sorted(filled, key=repr)
