@@ -112,3 +112,26 @@ def test_case_stream_equals_batch(spark, small_dir, tmp_path):
         got = SC.read_case_table(spark, case_store, name, schema)
         want = getattr(case_plans, name)(spark, small_dir)
         assert rows(got) == rows(want.select(*got.columns)), name
+
+
+def test_projection_stream_appends_each_province_once(spark, small_dir, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    land_in_parts(os.path.join(small_dir, "case_feed.parquet"), str(landing), 3, copies_every=5)
+    root = str(tmp_path / "store")
+    drain(SC.start_projection_stream(spark, stream_landed_topic(spark, str(landing), "*.parquet", 1),
+                                     root, str(tmp_path / "checkpoint")))
+    from casegrid.streaming.ledger import read_stored_batches
+    got = read_stored_batches(spark, os.path.join(root, "province_records"),
+                              spark.createDataFrame([], "topic STRING, partition INT, offset BIGINT, "
+                                                        "datetime STRING, locationId BIGINT, "
+                                                        "provinceShortName STRING, "
+                                                        + ", ".join(f"{c} BIGINT" for c in
+                                                                    ["currentConfirmedCount",
+                                                                     "confirmedCount",
+                                                                     "suspectedCount",
+                                                                     "curedCount", "deadCount"])
+                                                        ).schema)
+    want = (case_plans.decode_cases(spark, small_dir).where(F.col("kind") == "province")
+            .select(*got.columns))
+    assert rows(got) == rows(want)
