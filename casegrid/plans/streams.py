@@ -49,12 +49,14 @@ def _drain(query) -> None:
         raise query.exception()
 
 
-def run_case_job(spark: SparkSession, tables_dir: str, results=tuple(SC.RESULT_TABLES)) -> str:
+def run_case_job(spark: SparkSession, tables_dir: str, results=tuple(SC.RESULT_TABLES),
+                 emit=None) -> str:
     """Run the case job over the landed case topic; returns its store folder."""
     root = run_dir(spark, "case-job")
     messages = stream_landed_topic(spark, tables_dir, "case_feed.parquet")
     _drain(SC.start_case_job(spark, messages, os.path.join(root, "store"),
-                             os.path.join(root, "checkpoint"), results=results))
+                             os.path.join(root, "checkpoint"), results=results, emit=emit,
+                             emit_schema=_schema(spark, results[0])))
     return os.path.join(root, "store")
 
 
@@ -68,9 +70,13 @@ def case_results_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def national_summary_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The live national totals after the case topic is drained."""
-    store = SC.CaseStore(run_case_job(spark, tables_dir, results=("national_summary",)))
+def national_summary_stream(spark: SparkSession, tables_dir: str, emit=None) -> DataFrame:
+    """The live national totals after the case topic is drained.
+
+    ``emit`` receives the complete totals after every micro-batch.
+    """
+    store = SC.CaseStore(run_case_job(spark, tables_dir, results=("national_summary",),
+                                      emit=emit))
     return SC.read_case_table(spark, store, "national_summary", _schema(spark, "national_summary"))
 
 

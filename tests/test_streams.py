@@ -135,3 +135,21 @@ def test_projection_stream_appends_each_province_once(spark, small_dir, tmp_path
     want = (case_plans.decode_cases(spark, small_dir).where(F.col("kind") == "province")
             .select(*got.columns))
     assert rows(got) == rows(want)
+
+
+def test_live_totals_emit_complete_result(spark, small_dir, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    land_in_parts(os.path.join(small_dir, "case_feed.parquet"), str(landing), 3)
+    emitted = []
+
+    def emit(df, batch_id):
+        emitted.append((batch_id, rows(df)))
+
+    schema = spark.createDataFrame([], RESULT_SCHEMAS["national_summary"]).schema
+    drain(SC.start_case_job(spark, stream_landed_topic(spark, str(landing), "*.parquet", 1),
+                            str(tmp_path / "store"), str(tmp_path / "checkpoint"),
+                            results=("national_summary",), emit=emit, emit_schema=schema))
+    assert [b for b, _ in emitted] == [0, 1, 2]
+    assert len(emitted[0][1]) <= len(emitted[-1][1])
+    assert emitted[-1][1] == rows(case_plans.national_summary(spark, small_dir))
