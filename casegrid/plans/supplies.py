@@ -109,8 +109,8 @@ def feed_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.feed_duplicates(both)
 
 
-# Reference SQL (DuckDB dialect, tables registered as views under their names),
-# stating the same answers declaratively; tests compare the queries with them.
+# The same answers stated as SQL (DuckDB dialect, tables registered as views under their
+# names); tests compare the queries with them.
 
 OFFSET_RANGES_SQL = """
 SELECT topic, "partition", min("offset") AS first_offset, max("offset") + 1 AS next_offset,
