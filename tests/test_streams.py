@@ -153,3 +153,23 @@ def test_live_totals_emit_complete_result(spark, small_dir, tmp_path):
     assert [b for b, _ in emitted] == [0, 1, 2]
     assert len(emitted[0][1]) <= len(emitted[-1][1])
     assert emitted[-1][1] == rows(case_plans.national_summary(spark, small_dir))
+
+
+def test_replayed_case_batch_changes_nothing(spark, small_dir, tmp_path):
+    feed = spark.read.parquet(os.path.join(small_dir, "case_feed.parquet"))
+    first, second = feed.where(F.col("offset") % 2 == 0), feed.where(F.col("offset") % 2 == 1)
+    store = SC.CaseStore(str(tmp_path / "store"))
+    SC.process_case_batch(spark, first, 0, store)
+    SC.process_case_batch(spark, second, 1, store)
+
+    def snapshot():
+        return {name: rows(SC.read_case_table(
+            spark, store, name, spark.createDataFrame([], RESULT_SCHEMAS[name]).schema))
+            for name in SC.RESULT_TABLES}
+
+    once = snapshot()
+    SC.process_case_batch(spark, second, 1, store)
+    SC.process_case_batch(spark, first, 0, store)
+    assert snapshot() == once
+    for name in ("national_summary", "national_trend", "city_drilldown"):
+        assert once[name] == rows(getattr(case_plans, name)(spark, small_dir)), name
