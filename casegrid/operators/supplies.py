@@ -134,6 +134,17 @@ def first_negative_stock(signed: DataFrame) -> DataFrame:
                         F.col("_f.running_stock").cast("bigint").alias("running_stock"))
 
 
+def balance_from_flow(flow: DataFrame) -> DataFrame:
+    """``inventory_balance`` rebuilt from the daily flow (its per-kind quantities, signed)."""
+    ledger = [F.sum(F.when(F.col("from") == kind, F.col("quantity") * F.lit(sign))
+                    .otherwise(F.lit(0))).cast("bigint").alias(column)
+              for kind, column, sign in MOVEMENT_KINDS]
+    signed = F.lit(0)
+    for kind, _, sign in MOVEMENT_KINDS:
+        signed = F.when(F.col("from") == kind, F.col("quantity") * F.lit(sign)).otherwise(signed)
+    return flow.groupBy("name").agg(*ledger, F.sum(signed).cast("bigint").alias("stock"))
+
+
 def days_of_cover(balance: DataFrame, flow: DataFrame, days: int = 14) -> DataFrame:
     """How many days each item's stock lasts at its recent rate of consumption plus demand.
 

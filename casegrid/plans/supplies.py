@@ -82,9 +82,8 @@ def supply_demand_forecast(spark: SparkSession, tables_dir: str, horizon: int =
 
 
 def supply_days_of_cover(spark: SparkSession, tables_dir: str, days: int = 14) -> DataFrame:
-    movements = _movements(spark, tables_dir)
-    return P.days_of_cover(P.inventory_balance(P.signed_movements(movements)),
-                           P.daily_item_flow(movements), days)
+    flow = P.daily_item_flow(_movements(spark, tables_dir))
+    return P.days_of_cover(P.balance_from_flow(flow), flow, days)
 
 
 def offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
