@@ -44,7 +44,8 @@ def process_supply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, r
         positions = positions.where(F.col("groupid") == group)
     fresh = fresh_messages(spread_rows(batch), positions)
 
-    decoded = P.decode_movement_messages(fresh)
+    # Decoded once per batch; rejects, both results and the positions read it.
+    decoded = P.decode_movement_messages(fresh).persist()
     accepted = decoded.where(F.col("reason").isNull()).select(
         "topic", "partition", "offset", "ts", "name", "from", "num")
     (decoded.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
@@ -60,7 +61,8 @@ def process_supply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, r
                 ["day", "name", "from"], ["movements", "quantity"])
     write_version(flow, paths["daily_item_flow"], batch_id)
 
-    write_version(advance_positions(positions, fresh, group), paths["positions"], batch_id)
+    write_version(advance_positions(positions, decoded, group), paths["positions"], batch_id)
+    decoded.unpersist()
 
 
 
