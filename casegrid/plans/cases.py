@@ -253,3 +253,16 @@ def high_risk_share(spark: SparkSession, tables_dir: str, day: str | None = None
 def mid_risk_share(spark: SparkSession, tables_dir: str, day: str | None = None,
                    k: int = 10) -> DataFrame:
     return R.topk_share(top_mid_risk(spark, tables_dir, day, k))
+
+
+# Late messages stated as SQL (DuckDB dialect); tests compare the query with it.
+LATE_CASE_MESSAGES_SQL = """
+WITH messages AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM case_feed),
+scanned AS (
+  SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+  FROM messages)
+SELECT topic, "partition", "offset", "timestamp" AS ts,
+       (epoch_us(before) - epoch_us("timestamp")) // 1000 AS behind_ms
+FROM scanned WHERE before > "timestamp"
+"""
