@@ -138,3 +138,20 @@ def trend_series(trend: DataFrame) -> DataFrame:
         F.coalesce(F.col("_s._t"), F.array().cast("array<string>")).alias("days"),
         *[F.coalesce(F.col("_s." + c), F.array().cast("array<bigint>")).alias(c)
           for c in TREND_SUMS])
+
+
+# Column labels the dashboard's charts show, by column: new confirmed, cumulative
+# confirmed, suspected, cured and dead cases of the trend, and the stock of an item.
+DASHBOARD_LABELS = {
+    "confirmedIncr": "新增确诊",
+    "confirmedCount": "累计确诊",
+    "suspectedCount": "疑似病例",
+    "curedCount": "累计治愈",
+    "deadCount": "累计死亡",
+    "stock": "库存",
+}
+
+
+def with_dashboard_labels(df: DataFrame) -> DataFrame:
+    """Rename the columns that have a dashboard label; other columns keep their names."""
+    return df.select(*[F.col(c).alias(DASHBOARD_LABELS.get(c, c)) for c in df.columns])

@@ -121,3 +121,9 @@ def test_recovery_rate(feed):
         C.province_snapshot(records)).collect()}
     assert rates[("2022-03-01", 100)]["recovery_rate"] == 0.0
     assert rates[("2022-03-02", 200)]["fatality_rate"] == 0.0
+
+
+def test_dashboard_labels(feed):
+    records = C.accepted_records(C.decode_case_messages(feed))
+    trend = R.with_dashboard_labels(H.national_trend(H.explode_history(records)))
+    assert trend.columns == ["dateId", "新增确诊", "累计确诊", "疑似病例", "累计治愈", "累计死亡"]
