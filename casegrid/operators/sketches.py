@@ -45,10 +45,12 @@ def heavy_hitter_items(movements: DataFrame, threshold: float = 5.0) -> DataFram
     """Items with at least ``threshold`` percent of all accepted movements.
 
     Counts per item are exact (a partial aggregate per task); the total is
-    a scalar subquery, so the shares are exact, inside any tolerance.
+    a scalar subquery over those counts, so the shares are exact, inside
+    any tolerance.
     """
     per_item = movements.groupBy("name").agg(F.count(F.lit(1)).alias("_n"))
-    total = movements.agg(F.count(F.lit(1))).scalar()
+    # Summed from the per-item counts, so the subquery reuses their shuffle.
+    total = per_item.agg(F.sum("_n")).scalar()
     share = F.col("_n") * F.lit(100.0) / total
     return (per_item.select("name", share.cast("double").alias("est_share"))
             .where(F.col("est_share") >= threshold))
