@@ -12,6 +12,7 @@ as a match is as long as a window, its interval in the index says which document
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from casegrid.llm.texts import (column, encoded, hash_strings, slices, split_words,
                                 string_bytes, sums, window_hashes)
@@ -33,6 +34,8 @@ STRETCH = 32
 COMMON = 5000
 #: Words in a shard's index.
 SHARD_WORDS = 400_000
+#: Stands for a null id, which counts as larger than any other.
+NO_ID = (1 << 63) - 1
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -125,6 +128,36 @@ class PassageIndex:
         return result, places
 
 
+def _packed(docs: DataFrame, carry: list[str]) -> DataFrame:
+    """``doc_id`` and ``row``: the carried columns and the compressed text.
+
+    Texts are dealt by document twice, and each time whole rows are read, so Spark shuffles them
+    once and uses that shuffle again. Compressed they take half the room there.
+    """
+    plain = docs.select(F.coalesce(column("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
+                        F.struct(*[column(c) for c in carry]).alias("document"), column("text").alias("text"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, at=2):
+                small = pa.array([zlib.compress(t.as_py().encode(), 6) if t.is_valid else None for t in part.column(2)],
+                                 pa.binary())
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.StructArray.from_arrays([part.column(1), small], ["document", "text"])],
+                    names=["doc_id", "row"])
+
+    row = StructType([plain.schema["document"], StructField("text", BinaryType())])
+    return plain.mapInArrow(run, StructType([StructField("doc_id", LongType(), False), StructField("row", row)]))
+
+
+def _texts(rows: pa.StructArray) -> pa.Array:
+    return pa.array([zlib.decompress(t).decode() if t else "" for t in rows.field("text").to_pylist()], pa.string())
+
+
+def _parts(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(a, rows) for a in range(0, batch.num_rows, rows))
+
+
 def _shared_stretches(docs: DataFrame, window: int) -> DataFrame:
     """Per document the stretches whose anchor the corpus has more than once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,14 +179,14 @@ def _shared_stretches(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _cut(docs: DataFrame, window: int) -> DataFrame:
-    """The words of the shared stretches: ``key`` deals them to shards, ``start`` is the first word.
+    """From ``doc_id``, ``row`` and ``places`` the words of the shared stretches: ``key`` deals them to shards, ``start`` is the first word.
 
     A stretch with a common anchor (a negative place) is cut into its single windows.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
-                hashes, starts = word_hashes(part.column(1))
+            for part in _parts(batch):
+                hashes, starts = word_hashes(_texts(part.column(1)))
                 lists = part.column(2)
                 owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
                 place = lists.flatten().to_numpy(zero_copy_only=False)
@@ -242,28 +275,27 @@ def remove_repeats(docs: DataFrame, window: int = 13, carry: list[str] | None =
     ``window`` words that also starts in a document with a smaller id; what other removals leave
     does not matter. Columns: ``document`` (the carried columns of ``docs``), ``text`` (with the
     white space of the input between kept words), ``n_words`` and ``n_removed``. A null or empty
-    text has no words and comes back empty; repeats within one document stay.
+    text has no words and comes back empty; repeats within one document stay. Rows without an id
+    count as one document after all others.
     """
-    narrow = docs.select(column("doc_id").cast("long").alias("doc_id"), column("text").alias("text"))
-    shared = narrow.join(_shared_stretches(narrow, window), "doc_id").select("doc_id", "text", "places")
+    packed = _packed(docs, docs.columns if carry is None else carry)
+    narrow = docs.select(F.coalesce(column("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), column("text").alias("text"))
+    shared = packed.join(_shared_stretches(narrow, window), "doc_id").select("doc_id", "row", "places")
     cut = _cut(shared, window).withColumn("id", F.xxhash64("words"))
     distinct = cut.groupBy("key", "id", "words").agg(F.min("doc_id").alias("owner"))
     owners = _first_owners(distinct, window)
     gone = (cut.select("key", "id", "doc_id", "start").join(owners, ["key", "id"])
             .select("doc_id", "start", F.posexplode("owners").alias("step", "owner")).where("owner < doc_id")
             .groupBy("doc_id").agg(F.collect_set(F.col("start") + F.col("step")).alias("windows")))
-    carried = docs.columns if carry is None else carry
-    packed = docs.select(column("doc_id").cast("long").alias("doc_id"), column("text").alias("text"),
-                         F.struct(*[column(c) for c in carried]).alias("document"))
-    joined = packed.join(gone, "doc_id", "left").select("document", "text", "windows")
-    schema = StructType([joined.schema["document"], StructField("text", StringType()),
+    joined = packed.join(gone, "doc_id", "left").select("row", "windows")
+    schema = StructType([joined.schema["row"].dataType["document"], StructField("text", StringType()),
                          StructField("n_words", LongType()), StructField("n_removed", LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
-                results = _remove(pc.fill_null(part.column(1), ""), part.column(2), window)
-                yield pa.RecordBatch.from_arrays([part.column(0), *map(pa.array, results)],
+            for part in _parts(batch):
+                results = _remove(_texts(part.column(0)), part.column(1), window)
+                yield pa.RecordBatch.from_arrays([part.column(0).field("document"), *map(pa.array, results)],
                                                  names=[f.name for f in schema.fields])
 
     return joined.mapInArrow(run, schema)
