@@ -22,18 +22,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
-from casegrid.llm.texts import (column, encoded, hash_strings, slices, split_words,
+from casegrid.llm.texts import (column, encoded, hash_strings, mix, slices, split_words,
                                 string_bytes, sums, window_hashes)
 from casegrid.llm.wavelet import WaveletMatrix
 
 #: Words in the groups that anchors are chosen from.
-GROUP = 6
+GROUP = 4
 #: Windows in a stretch at most.
 STRETCH = 32
 #: An anchor that starts more stretches than this is common; its windows go by their own hash.
 COMMON = 5000
 #: Words in a shard's index.
 SHARD_WORDS = 400_000
+#: Bytes of a word's hash that are sent to the shards.
+WORD_BYTES = 5
+#: Stretches that a task remembers to have sent.
+REMEMBERED = 2_000_000
+ODD = np.uint64(0xD6E8FEB86659FD93)
 #: Stands for a null id, which counts as larger than any other.
 NO_ID = (1 << 63) - 1
 
@@ -51,7 +56,7 @@ def stretches(hashes: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.n
     _, at = window_hashes(hashes, starts, window)
     if not len(at):
         return np.empty(0, np.int64), at, at
-    reach, least = 1, values >> np.uint64(16)
+    reach, least = 1, values >> np.uint64(24)
     while reach < window - groups + 1:
         step = min(reach, window - groups + 1 - reach)
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
@@ -178,12 +183,14 @@ def _shared_stretches(docs: DataFrame, window: int) -> DataFrame:
             .groupBy("doc_id").agg(F.collect_set("place").alias("places")))
 
 
-def _cut(docs: DataFrame, window: int) -> DataFrame:
+def _cut(docs: DataFrame, window: int, once: bool) -> DataFrame:
     """From ``doc_id``, ``row`` and ``places`` the words of the shared stretches: ``key`` deals them to shards, ``start`` is the first word.
 
-    A stretch with a common anchor (a negative place) is cut into its single windows.
+    A stretch with a common anchor (a negative place) is cut into its single windows. With
+    ``once`` a task gives equal stretches only for the first document; ``docs`` is sorted by id.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.empty(0, np.uint64)
         for batch in batches:
             for part in _parts(batch):
                 hashes, starts = word_hashes(_texts(part.column(1)))
@@ -201,24 +208,34 @@ def _cut(docs: DataFrame, window: int) -> DataFrame:
                 key = np.where(np.repeat(place < 0, pieces), alone[np.searchsorted(at, begin)].view(np.int64),
                                anchors[np.minimum(np.searchsorted(runs, begin), len(anchors) - 1)] if len(anchors) else 0)
                 total = np.concatenate([[0], np.cumsum(size)])
-                words = hashes[np.arange(total[-1]) + np.repeat(begin - total[:-1], size)].astype("<u8")
+                words = hashes[np.arange(total[-1]) + np.repeat(begin - total[:-1], size)]
+                place = np.arange(total[-1]) - np.repeat(total[:-1], size)
+                powers = np.cumprod(np.full(int(size.max(initial=1)), ODD, np.uint64))
+                ids = mix(sums(words * powers[place], total) + mix(key))
+                packed = np.ascontiguousarray(words.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES])
                 binary = pa.Array.from_buffers(pa.binary(), len(size), [
-                    None, pa.py_buffer((total * 8).astype(np.int32)), pa.py_buffer(words)])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(key), binary, part.column(0).take(pa.array(owner)), pa.array(first)],
-                    names=["key", "words", "doc_id", "start"])
-
-    return docs.mapInArrow(run, "key long, words binary, doc_id long, start long")
-
-
-def _first_owners(distinct: DataFrame, window: int) -> DataFrame:
-    """For every distinct stretch (``key``, ``words``, smallest ``owner``) the smallest owner of each
-    of its windows in the corpus, from the FM-index of its shard."""
+                    None, pa.py_buffer((total * WORD_BYTES).astype(np.int32)), pa.py_buffer(packed)])
+                found = pa.RecordBatch.from_arrays(
+                    [pa.array(key), pa.array(ids.view(np.int64)), binary, part.column(0).take(pa.array(owner)), pa.array(first)],
+                    names=["key", "id", "words", "doc_id", "start"])
+                if once:
+                    _, new = np.unique(ids, return_index=True)
+                    new = np.sort(new[~np.isin(ids[new], seen)])
+                    seen = np.concatenate([seen if len(seen) < REMEMBERED else seen[:0], ids[new]])
+                    found = found.take(pa.array(new))
+                yield found
+
+    return docs.mapInArrow(run, "key long, id long, words binary, doc_id long, start long")
+
+
+def _first_owners(found: DataFrame, window: int) -> DataFrame:
+    """For every distinct stretch the smallest id that has each of its windows, from the FM-index of
+    its shard."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
         for batch in batches:
             waiting.append(batch)
-            if sum(b.column(1).nbytes for b in waiting) >= 8 * SHARD_WORDS:
+            if sum(b.column(2).nbytes for b in waiting) >= WORD_BYTES * SHARD_WORDS:
                 table = pa.Table.from_batches(waiting).combine_chunks()
                 keys = table["key"].to_numpy()
                 done = int(np.searchsorted(keys, keys[-1]))  # rows of one key stay together
@@ -233,13 +250,16 @@ def _first_owners(distinct: DataFrame, window: int) -> DataFrame:
             return
         packed = pa.concat_arrays(table["words"].chunks)
         data, starts = string_bytes(packed)
-        words = np.frombuffer(data.tobytes(), "<u8")
-        least, places = PassageIndex(words, starts // 8, table["owner"].to_numpy(), window).smallest_owners()
+        words = np.zeros((len(data) // WORD_BYTES, 8), np.uint8)
+        words[:, :WORD_BYTES] = data.reshape(-1, WORD_BYTES)
+        index = PassageIndex(words.view("<u8").ravel(), starts // WORD_BYTES, table["doc_id"].to_numpy(), window)
+        least, places = index.smallest_owners()
         lists = pa.ListArray.from_arrays(pa.array(places, pa.int32()), pa.array(least))
-        yield pa.RecordBatch.from_arrays([pa.concat_arrays(table["key"].chunks), pa.concat_arrays(table["id"].chunks), lists],
-                                         names=["key", "id", "owners"])
+        result = pa.RecordBatch.from_arrays([pa.concat_arrays(table["key"].chunks), pa.concat_arrays(table["id"].chunks), lists],
+                                            names=["key", "id", "owners"])
+        yield result.take(pa.array(np.unique(table["id"].to_numpy(), return_index=True)[1]))
 
-    return (distinct.repartition("key").sortWithinPartitions("key")
+    return (found.drop("start").repartition("key").sortWithinPartitions("key")
             .mapInArrow(run, "key long, id long, owners array<long>"))
 
 
@@ -281,10 +301,8 @@ def remove_repeats(docs: DataFrame, window: int = 13, carry: list[str] | None =
     packed = _packed(docs, docs.columns if carry is None else carry)
     narrow = docs.select(F.coalesce(column("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), column("text").alias("text"))
     shared = packed.join(_shared_stretches(narrow, window), "doc_id").select("doc_id", "row", "places")
-    cut = _cut(shared, window).withColumn("id", F.xxhash64("words"))
-    distinct = cut.groupBy("key", "id", "words").agg(F.min("doc_id").alias("owner"))
-    owners = _first_owners(distinct, window)
-    gone = (cut.select("key", "id", "doc_id", "start").join(owners, ["key", "id"])
+    owners = _first_owners(_cut(shared.sortWithinPartitions("doc_id"), window, once=True), window)
+    gone = (_cut(shared, window, once=False).select("key", "id", "doc_id", "start").join(owners, ["key", "id"])
             .select("doc_id", "start", F.posexplode("owners").alias("step", "owner")).where("owner < doc_id")
             .groupBy("doc_id").agg(F.collect_set(F.col("start") + F.col("step")).alias("windows")))
     joined = packed.join(gone, "doc_id", "left").select("row", "windows")
