@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from casegrid.schemas import FIVE_COUNTERS
 from casegrid.session import run_dir
+from casegrid.sources.tables import table_path
 from casegrid.sources.topics import stream_landed_topic
 from casegrid.streaming import cases as SC
 from casegrid.streaming import supplies as SS
@@ -53,7 +54,7 @@ def run_case_job(spark: SparkSession, tables_dir: str, results=tuple(SC.RESULT_T
                  emit=None) -> str:
     """Run the case job over the landed case topic; returns its store folder."""
     root = run_dir(spark, "case-job")
-    messages = stream_landed_topic(spark, tables_dir, "case_feed.parquet")
+    messages = stream_landed_topic(spark, table_path(tables_dir, "case_feed"))
     _drain(SC.start_case_job(spark, messages, os.path.join(root, "store"),
                              os.path.join(root, "checkpoint"), results=results, emit=emit,
                              emit_schema=_schema(spark, results[0])))
@@ -83,7 +84,7 @@ def national_summary_stream(spark: SparkSession, tables_dir: str, emit=None) ->
 def province_projection_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every province record appended once by the projection stream."""
     root = run_dir(spark, "province-projection")
-    messages = stream_landed_topic(spark, tables_dir, "case_feed.parquet")
+    messages = stream_landed_topic(spark, table_path(tables_dir, "case_feed"))
     _drain(SC.start_projection_stream(spark, messages, os.path.join(root, "store"),
                                       os.path.join(root, "checkpoint")))
     schema = spark.createDataFrame(
@@ -96,7 +97,7 @@ def province_projection_stream(spark: SparkSession, tables_dir: str) -> DataFram
 def run_supply_job(spark: SparkSession, tables_dir: str) -> str:
     """Run the supply job over the landed movement topic; returns its store folder."""
     root = run_dir(spark, "supply-job")
-    messages = stream_landed_topic(spark, tables_dir, "supply_feed.parquet")
+    messages = stream_landed_topic(spark, table_path(tables_dir, "supply_feed"))
     _drain(SS.start_supply_job(spark, messages, os.path.join(root, "store"),
                                os.path.join(root, "checkpoint")))
     return os.path.join(root, "store")

@@ -8,6 +8,7 @@ Parquet files with the envelope schema, batch or streaming.
 from __future__ import annotations
 
 import json
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,19 +33,18 @@ def read_landed_topic(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE).parquet(path)
 
 
-def stream_landed_topic(spark: SparkSession, folder: str, file_pattern: str | None = None,
+def stream_landed_topic(spark: SparkSession, path: str,
                         files_per_batch: int | None = None) -> DataFrame:
-    """A landed topic copy as a stream; each new Parquet file in ``folder`` is new input.
+    """A landed topic copy as a stream; each new Parquet file of the table is new input.
 
-    ``file_pattern`` (a glob on file names) picks the topic's files when
-    the folder holds other tables too.
+    ``path`` is the table itself: one Parquet file or a folder of part files. It is given to
+    Spark as a pattern that only this name matches, as a plain path has to be a folder.
     """
+    folder, name = os.path.split(path.rstrip("/"))
     reader = spark.readStream.schema(ENVELOPE)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(os.path.join(folder, "{" + name + "}"))
 
 
 def read_kafka(spark: SparkSession, bootstrap: str, topic: str,

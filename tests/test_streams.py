@@ -66,10 +66,10 @@ def test_supply_stream_equals_batch_across_restart(spark, small_dir, tmp_path):
     later = paths[3:]
     hide(later)
     store, checkpoint = str(tmp_path / "store"), str(tmp_path / "checkpoint")
-    drain(SS.start_supply_job(spark, stream_landed_topic(spark, str(landing), "*.parquet", 1),
+    drain(SS.start_supply_job(spark, stream_landed_topic(spark, str(landing), 1),
                               store, checkpoint))
     arrive(later)
-    drain(SS.start_supply_job(spark, stream_landed_topic(spark, str(landing), "*.parquet", 1),
+    drain(SS.start_supply_job(spark, stream_landed_topic(spark, str(landing), 1),
                               store, checkpoint))
     assert rows(SS.read_inventory(spark, store)) == rows(
         supply_plans.inventory_balance(spark, small_dir))
@@ -101,10 +101,10 @@ def test_case_stream_equals_batch(spark, small_dir, tmp_path):
     later = paths[2:]
     hide(later)
     store, checkpoint = str(tmp_path / "store"), str(tmp_path / "checkpoint")
-    drain(SC.start_case_job(spark, stream_landed_topic(spark, str(landing), "*.parquet", 1),
+    drain(SC.start_case_job(spark, stream_landed_topic(spark, str(landing), 1),
                             store, checkpoint))
     arrive(later)
-    drain(SC.start_case_job(spark, stream_landed_topic(spark, str(landing), "*.parquet", 1),
+    drain(SC.start_case_job(spark, stream_landed_topic(spark, str(landing), 1),
                             store, checkpoint))
     case_store = SC.CaseStore(store)
     for name in SC.RESULT_TABLES:
@@ -119,7 +119,7 @@ def test_projection_stream_appends_each_province_once(spark, small_dir, tmp_path
     landing.mkdir()
     land_in_parts(os.path.join(small_dir, "case_feed.parquet"), str(landing), 3, copies_every=5)
     root = str(tmp_path / "store")
-    drain(SC.start_projection_stream(spark, stream_landed_topic(spark, str(landing), "*.parquet", 1),
+    drain(SC.start_projection_stream(spark, stream_landed_topic(spark, str(landing), 1),
                                      root, str(tmp_path / "checkpoint")))
     from casegrid.streaming.ledger import read_stored_batches
     got = read_stored_batches(spark, os.path.join(root, "province_records"),
@@ -147,7 +147,7 @@ def test_live_totals_emit_complete_result(spark, small_dir, tmp_path):
         emitted.append((batch_id, rows(df)))
 
     schema = spark.createDataFrame([], RESULT_SCHEMAS["national_summary"]).schema
-    drain(SC.start_case_job(spark, stream_landed_topic(spark, str(landing), "*.parquet", 1),
+    drain(SC.start_case_job(spark, stream_landed_topic(spark, str(landing), 1),
                             str(tmp_path / "store"), str(tmp_path / "checkpoint"),
                             results=("national_summary",), emit=emit, emit_schema=schema))
     assert [b for b, _ in emitted] == [0, 1, 2]
@@ -173,3 +173,11 @@ def test_replayed_case_batch_changes_nothing(spark, small_dir, tmp_path):
     assert snapshot() == once
     for name in ("national_summary", "national_trend", "city_drilldown"):
         assert once[name] == rows(getattr(case_plans, name)(spark, small_dir)), name
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, small_dir, tmp_path):
+    feed = spark.read.parquet(os.path.join(small_dir, "supply_feed.parquet"))
+    feed.repartition(3).write.parquet(str(tmp_path / "supply_feed.parquet"))
+    expected = rows(supply_plans.inventory_balance(spark, small_dir))
+    assert rows(stream_plans.supply_inventory_stream(spark, str(tmp_path))) == expected
+    assert rows(stream_plans.supply_inventory_stream(spark, small_dir)) == expected
