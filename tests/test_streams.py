@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from casegrid.plans import cases as case_plans
+from casegrid.plans import streams as stream_plans
 from casegrid.plans import supplies as supply_plans
 from casegrid.plans.streams import RESULT_SCHEMAS
 from casegrid.sources.topics import stream_landed_topic
