@@ -82,17 +82,23 @@ def measures(texts: pa.Array, words: pa.Array, codes: np.ndarray, starts: np.nda
             repeated_words(codes, starts)]
 
 
-def feature_keys(texts: pa.Array, words: pa.Array, codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Sorted distinct (document * FEATURES + feature) of the batch.
+def feature_keys(texts: pa.Array, words: pa.Array, codes: np.ndarray, starts: np.ndarray,
+                 used: np.ndarray | None = None) -> np.ndarray:
+    """Sorted distinct (document * FEATURES + feature) of the batch, of the ``used`` features or all.
 
     Words count in lower case and without punctuation around them; characters count as bytes.
     """
     bucket = lambda hashes: (hashes >> np.uint64(64 - BITS)).astype(np.int64)
+    def keys(owner: np.ndarray, feature: np.ndarray) -> np.ndarray:
+        if used is not None:
+            wanted = used[feature]
+            owner, feature = owner[wanted], feature[wanted]
+        return np.unique(owner * FEATURES + feature)
+
     owner = owners(starts)
     values = hash_strings(pc.utf8_lower(pc.utf8_trim(words, characters=TRIMMED)))[codes]
     pairs, at = window_hashes(values, starts, 2)
-    found = [np.unique(owner * FEATURES + bucket(values)),
-             np.unique(owner[at] * FEATURES + (1 << BITS) + bucket(pairs))]
+    found = [keys(owner, bucket(values)), keys(owner[at], (1 << BITS) + bucket(pairs))]
     data, ends = string_bytes(texts)
     place = owners(ends)
     for a in range(0, len(data) - 3, 1 << 20):  # in blocks, as one text may be very long
@@ -100,7 +106,7 @@ def feature_keys(texts: pa.Array, words: pa.Array, codes: np.ndarray, starts: np
         gram = sum(data[a + k:b + k].astype(np.uint32) << np.uint32(8 * k) for k in range(4))
         whole = place[a:b] == place[a + 3:b + 3]
         feature = (gram * np.uint32(2654435761)) >> np.uint32(32 - BITS)
-        found.append(np.unique(place[a:b][whole] * FEATURES + (2 << BITS) + feature[whole].astype(np.int64)))
+        found.append(keys(place[a:b][whole], (2 << BITS) + feature[whole].astype(np.int64)))
     return np.unique(np.concatenate(found))
 
 
@@ -113,7 +119,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 4000, steps: int = 200,
+def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 3000, steps: int = 200,
                 min_z: float = 5.0, penalty: float = 1e-3) -> QualityModel:
     """Trains the classifier on at most ``max_rows`` labelled documents.
 
@@ -212,12 +218,14 @@ def judge_quality(docs: DataFrame, model: QualityModel, carry: list[str] | None
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def start():
+        used = None if shared.value.weights is None else shared.value.weights.any(axis=1)
+
         def work(texts):
             words, starts = split_words(texts)
             distinct, codes = encoded(words)
             counts = measures(texts, distinct, codes, starts)
             failed = (counts[0] < min_words) | (100 * counts[4] > max_repeat_percent * counts[0])
-            good, toxic = shared.value.probabilities(feature_keys(texts, distinct, codes, starts), len(texts))
+            good, toxic = shared.value.probabilities(feature_keys(texts, distinct, codes, starts, used), len(texts))
             return [*counts, failed, good, toxic, ~failed & (good >= min_good) & (toxic <= max_toxic)]
         return work
 
