@@ -30,6 +30,8 @@ EDGE = TOKENS
 NEIGHBOURS = (-2, -1, 1, 2)
 WIDTH = 32
 BATCH = 4096
+#: Words per training step.
+STEP = 1024
 
 SHAPES = {"embed": (TOKENS + 1, WIDTH), "place": (len(NEIGHBOURS), WIDTH), "bias": (WIDTH,),
           "to_class": (WIDTH, SIDE), "class_bias": (SIDE,), "class_embed": (SIDE, WIDTH),
@@ -139,8 +141,8 @@ class Trainer:
         self.weights, self.squares = unpack(self.flat), {n: np.full(s, 1e-6, np.float32) for n, s in SHAPES.items()}
 
     def learn(self, tokens: np.ndarray, around: np.ndarray) -> None:
-        for a in range(0, len(tokens), BATCH):
-            for name, g in gradients(self.weights, tokens[a:a + BATCH], around[a:a + BATCH]).items():
+        for a in range(0, len(tokens), STEP):
+            for name, g in gradients(self.weights, tokens[a:a + STEP], around[a:a + STEP]).items():
                 self.squares[name] += g ** 2
                 self.weights[name] -= self.rate * g / np.sqrt(self.squares[name])
         self.seen += len(tokens)
