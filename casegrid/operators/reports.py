@@ -129,7 +129,7 @@ def trend_series(trend: DataFrame) -> DataFrame:
     The trend has one row per history day, so the single collected row
     holds a few hundred entries per array.
     """
-    numeric = F.col("dateId").cast("decimal(38,0)")
+    numeric = F.col("dateId").try_cast("decimal(38,0)")  # a day that is no number sorts first
     packed = F.array_sort(F.collect_list(F.struct(
         numeric.alias("_n"), F.col("dateId").alias("_t"),
         *[F.col(c).alias(c) for c in TREND_SUMS])))

@@ -18,3 +18,9 @@ def test_latest_by_key_keeps_newest(spark):
     df = spark.createDataFrame(rows, "k int, v string, ts int, off int")
     got = {r["k"]: r["v"] for r in latest_by_key(df, ["k"], ["ts", "off"]).collect()}
     assert got == {1: "b", 2: "e"}
+
+
+def test_global_rank_with_columns_outside_the_order(spark):
+    df = spark.range(60_000).select((F.col("id") * 7919 % 60_000).alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("x"))
+    ranked = global_rank(df, [F.col("k")], partitions=16)
+    assert ranked.where("rank <> k + 1").count() == 0 and ranked.count() == 60_000
