@@ -42,10 +42,11 @@ def resume_from_offsets(feed: DataFrame, stored: DataFrame, group: str = "audit-
     """
     positions = (stored.where(F.col("groupid") == group)
                  .select(*PARTITION_KEY, F.col("offset").alias("_stored")))
-    messages = distinct_messages(feed.select(*MESSAGE_ID, F.col("timestamp").alias("ts")))
-    joined = messages.join(F.broadcast(positions), PARTITION_KEY, "left")
-    return (joined.where(F.col("_stored").isNull() | (F.col("offset") >= F.col("_stored")))
-            .select(*MESSAGE_ID, "ts"))
+    joined = (feed.select(*MESSAGE_ID, F.col("timestamp").alias("ts"))
+              .join(F.broadcast(positions), PARTITION_KEY, "left"))
+    # Messages already processed go before copies are looked for, so they are not shuffled.
+    return distinct_messages(joined.where(F.col("_stored").isNull() | (F.col("offset") >= F.col("_stored")))
+                             .select(*MESSAGE_ID, "ts"))
 
 
 def consumer_lag(stored: DataFrame, ranges: DataFrame) -> DataFrame:
