@@ -74,10 +74,13 @@ def inventory_balance(signed: DataFrame) -> DataFrame:
         *[F.sum(c).cast("bigint").alias(c) for c in LEDGER_COLUMNS])
 
 
-def inventory_as_of(signed: DataFrame, cutoff: str = "2022-04-15 00:00:00") -> DataFrame:
-    """The inventory over movements stamped at or before ``cutoff`` (UTC)."""
+def inventory_as_of(feed: DataFrame, cutoff: str = "2022-04-15 00:00:00") -> DataFrame:
+    """The inventory over the messages of ``feed`` stamped at or before ``cutoff`` (UTC).
+
+    The limit applies to the raw messages, so the scan skips later ones and none is decoded.
+    """
     limit = F.to_timestamp(F.lit(cutoff.replace(" ", "T") + "Z"))
-    return inventory_balance(signed.where(F.col("ts") <= limit))
+    return inventory_balance(signed_movements(decode_movements(feed.where(F.col("timestamp") <= limit))))
 
 
 def top_stock(balance: DataFrame, k: int = 4) -> DataFrame:

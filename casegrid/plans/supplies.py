@@ -54,7 +54,7 @@ def negative_stock_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def inventory_as_of(spark: SparkSession, tables_dir: str,
                     cutoff: str = "2022-04-15 00:00:00") -> DataFrame:
-    return P.inventory_as_of(_signed(spark, tables_dir), cutoff)
+    return P.inventory_as_of(_feed(spark, tables_dir), cutoff)
 
 
 def daily_item_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
