@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def _path(name: str) -> str:
@@ -22,13 +22,23 @@ def _path(name: str) -> str:
 def parse_value(text: Column) -> Column:
     """Text -> VARIANT when the whole text is exactly one JSON value, else null.
 
-    ``try_parse_json`` stops after the first complete value and ignores
-    what follows, so the text is parsed wrapped in brackets: anything
-    after the value then breaks the array, or shows up as a second element.
+    ``try_parse_json`` stops after the first complete value and ignores what follows, so the text
+    is parsed as the first element of an array whose second is the text's own hash. Anything after
+    the value, a closing bracket too, keeps the hash from being the second element.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    single = F.try_variant_get(wrapped, "$[1]", "variant").isNull()
-    return F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
+    mark = F.xxhash64(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = F.try_variant_get(wrapped, "$[1]", "bigint") == mark
+    return F.when(whole, F.try_variant_get(wrapped, "$[0]", "variant"))
+
+
+def accept_repeated_names(df: DataFrame) -> DataFrame:
+    """``df``, with its session set to keep the last of the members that share a name.
+
+    Such an object is valid JSON; by default Spark's parser rejects it.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
 
 
 def parse_object(text: Column) -> Column:

@@ -32,7 +32,7 @@ def decode_case_messages(feed: DataFrame) -> DataFrame:
     ``decode_cases`` removes them where messages are counted.
     """
     text = F.col("value").cast("string")
-    parsed = feed.select(
+    parsed = J.accept_repeated_names(feed).select(
         *MESSAGE_ID, F.col("timestamp").alias("ts"),
         F.when(F.is_valid_utf8(text), J.parse_object(text)).alias("_obj"))
     obj = F.col("_obj")

@@ -54,11 +54,3 @@ def consumer_lag(stored: DataFrame, ranges: DataFrame) -> DataFrame:
     joined = stored.join(ranges.select(*PARTITION_KEY, "next_offset"), PARTITION_KEY)
     return joined.select(*COMMIT_KEY, F.col("offset").alias("committed"), "next_offset",
                          (F.col("next_offset") - F.col("offset")).alias("lag"))
-
-
-def batch_offset_ranges(batch: DataFrame) -> DataFrame:
-    """First offset, next offset and row count of one micro-batch per topic partition."""
-    return (batch.groupBy(*PARTITION_KEY)
-            .agg(F.min("offset").alias("first_offset"),
-                 (F.max("offset") + 1).alias("next_offset"),
-                 F.count(F.lit(1)).alias("messages")))

@@ -22,8 +22,9 @@ MOVEMENT_ORDER = ["ts", "topic", "partition", "offset"]
 def decode_movement_messages(feed: DataFrame) -> DataFrame:
     """Every landed row decoded, with ``reason`` null for an accepted movement."""
     text = F.col("value").cast("string")
-    parsed = feed.select(*MESSAGE_ID, F.col("timestamp").alias("ts"),
-                         F.when(F.is_valid_utf8(text), J.parse_object(text)).alias("_obj"))
+    parsed = J.accept_repeated_names(feed).select(
+        *MESSAGE_ID, F.col("timestamp").alias("ts"),
+        F.when(F.is_valid_utf8(text), J.parse_object(text)).alias("_obj"))
     obj = F.col("_obj")
     members = parsed.select(*MESSAGE_ID, "ts", "_obj",
                             J.member(obj, "name").alias("_name"),

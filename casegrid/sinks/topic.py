@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from casegrid.schemas import ENVELOPE
+from casegrid.sinks.upsert import read_stored
 
 
 def write_kafka(messages: DataFrame, bootstrap: str, topic: str | None = None,
@@ -23,5 +27,12 @@ def write_kafka(messages: DataFrame, bootstrap: str, topic: str | None = None,
 
 
 def land_messages(messages: DataFrame, path: str) -> None:
-    """Append messages, in the topic envelope, to a landed Parquet copy."""
-    messages.write.mode("append").parquet(path)
+    """Append messages to a landed Parquet copy of a topic, at offsets after all that it holds.
+
+    Offsets grow but have gaps, as those of a compacted topic do. One writer at a time is assumed.
+    """
+    landed = read_stored(messages.sparkSession, path, ENVELOPE)
+    following = F.coalesce(landed.agg(F.max("offset") + 1).scalar(), F.lit(0))
+    numbered = messages.withColumn("_number", F.monotonically_increasing_id())
+    (numbered.withColumn("offset", F.col("_number") + following).drop("_number")
+     .write.mode("append").parquet(path))

@@ -60,12 +60,22 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[st
     return merged
 
 
-def publish_partitions(spark: SparkSession, rows: DataFrame, path: str, partition: str) -> None:
+def publish_partitions(spark: SparkSession, rows: DataFrame, path: str, partition: str,
+                       touched: DataFrame | None = None) -> None:
     """Replace whole partitions with freshly computed rows (results of touched keys).
 
-    ``rows`` must not be computed from the table at ``path`` itself.
+    ``rows`` must not be computed from the table at ``path`` itself. Partitions that ``touched``
+    names and ``rows`` has no row for are emptied; their values must be plain names such as months.
     """
     replace_partitions(rows, path, partition)
+    if touched is None:
+        return
+    stored = read_stored(spark, path, rows.schema)
+    emptied = (stored.select(partition).distinct().join(touched, partition, "left_semi")
+               .join(rows, partition, "left_anti"))
+    for (value,) in emptied.collect():
+        (rows.where(F.lit(False)).drop(partition).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").parquet(f"{path}/{partition}={value}"))
 
 
 def upsert_jdbc(updates: DataFrame, url: str, table: str, keys: Sequence[str],
@@ -94,8 +104,3 @@ def upsert_jdbc(updates: DataFrame, url: str, table: str, keys: Sequence[str],
         connection.createStatement().executeUpdate(statement)
     finally:
         connection.close()
-
-
-def latest_partition_value(df: DataFrame, column: str):
-    """The greatest value of a partition column, as a scalar subquery."""
-    return df.agg(F.max(column)).scalar()

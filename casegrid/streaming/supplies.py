@@ -1,9 +1,9 @@
 """The supply jobs: a running inventory and a daily flow from the movement topic.
 
-Both run in ``foreachBatch`` on the ledger of ``casegrid.streaming.ledger``:
-the result and the stored positions of version N are computed from version
-N-1 and the batch, so restarts and replays count every message once, and
-an item idle for months keeps its balance.
+Both run in ``foreachBatch`` on the ledger of ``casegrid.streaming.ledger``,
+which counts every message once whatever the order, restarts and replays;
+an item idle for months keeps its balance. A batch rewrites only the
+months of the flow that it has movements for.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from casegrid.operators import supplies as P
 from casegrid.schemas import LEDGER_COLUMNS
 from casegrid.session import shared_dir
 from casegrid.sources.tables import spread_rows
-from casegrid.streaming.ledger import (POSITIONS, advance_positions, fold, fresh_messages,
-                                       read_version, trigger_options, write_version)
+from casegrid.streaming.ledger import (PART, fresh_messages, merge_parts, next_offsets, read_parts,
+                                       record_applied, totals, trigger_options)
 
 INVENTORY = StructType([StructField("name", StringType())]
                        + [StructField(c, LongType()) for c in LEDGER_COLUMNS])
@@ -31,39 +31,31 @@ FLOW = StructType([StructField("day", DateType()), StructField("name", StringTyp
 
 def _paths(root: str) -> dict:
     return {name: os.path.join(root, name)
-            for name in ("inventory", "daily_item_flow", "positions", "movement_rejects")}
+            for name in ("inventory", "daily_item_flow", "applied", "movement_rejects")}
 
 
 def process_supply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
                          group: str = "inventory-sync") -> None:
-    """Fold one micro-batch into the inventory, the daily flow and the positions."""
+    """Fold one micro-batch into the inventory, the daily flow and the applied offsets."""
     shared_dir(spark)
     paths = _paths(root)
-    positions = read_version(spark, paths["positions"], POSITIONS, batch_id)
-    if positions is not None:
-        positions = positions.where(F.col("groupid") == group)
-    fresh = fresh_messages(spread_rows(batch), positions)
-
-    # Decoded once per batch; rejects, both results and the positions read it.
-    decoded = P.decode_movement_messages(fresh).persist()
-    accepted = decoded.where(F.col("reason").isNull()).select(
+    # Decoded before copies are looked for, so that raw messages are not shuffled.
+    fresh = fresh_messages(spark, P.decode_movement_messages(spread_rows(batch)),
+                           paths["applied"], batch_id).persist()
+    accepted = fresh.where(F.col("reason").isNull()).select(
         "topic", "partition", "offset", "ts", "name", "from", "num")
-    (decoded.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
+    (fresh.where(F.col("reason").isNotNull()).select("topic", "partition", "offset", "reason")
      .write.mode("overwrite").parquet(os.path.join(paths["movement_rejects"], f"batch={batch_id}")))
 
-    delta = P.inventory_balance(P.signed_movements(accepted))
-    inventory = fold(read_version(spark, paths["inventory"], INVENTORY, batch_id), delta,
-                     ["name"], LEDGER_COLUMNS)
-    write_version(inventory, paths["inventory"], batch_id)
-
-    flow_delta = P.daily_item_flow(accepted)
-    flow = fold(read_version(spark, paths["daily_item_flow"], FLOW, batch_id), flow_delta,
-                ["day", "name", "from"], ["movements", "quantity"])
-    write_version(flow, paths["daily_item_flow"], batch_id)
-
-    write_version(advance_positions(positions, decoded, group), paths["positions"], batch_id)
-    decoded.unpersist()
-
+    balance = P.inventory_balance(P.signed_movements(accepted))
+    merge_parts(spark, balance.withColumn(PART, F.lit(0).cast("bigint")), paths["inventory"],
+                INVENTORY, batch_id, totals(["name"], LEDGER_COLUMNS))
+    month = F.coalesce(F.year("day") * 100 + F.month("day"), F.lit(0)).cast("bigint")
+    merge_parts(spark, P.daily_item_flow(accepted).withColumn(PART, month),
+                paths["daily_item_flow"], FLOW, batch_id,
+                totals(["day", "name", "from"], ["movements", "quantity"]))
+    record_applied(spark, fresh, paths["applied"], batch_id, group)
+    fresh.unpersist()
 
 
 def start_supply_job(spark: SparkSession, movements: DataFrame, root: str, checkpoint: str,
@@ -78,21 +70,16 @@ def start_supply_job(spark: SparkSession, movements: DataFrame, root: str, check
             .trigger(**trigger_options(trigger)).start())
 
 
-def _newest(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    table = read_version(spark, path, schema)
-    return table if table is not None else spark.createDataFrame([], schema)
-
-
 def read_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """The newest inventory table of a supply job."""
-    return _newest(spark, _paths(root)["inventory"], INVENTORY)
+    """The current inventory table of a supply job."""
+    return read_parts(spark, _paths(root)["inventory"], INVENTORY)
 
 
 def read_daily_flow(spark: SparkSession, root: str) -> DataFrame:
-    """The newest daily flow table of a supply job."""
-    return _newest(spark, _paths(root)["daily_item_flow"], FLOW)
+    """The current daily flow table of a supply job."""
+    return read_parts(spark, _paths(root)["daily_item_flow"], FLOW)
 
 
 def read_positions(spark: SparkSession, root: str) -> DataFrame:
-    """The newest stored positions of a supply job."""
-    return _newest(spark, _paths(root)["positions"], POSITIONS)
+    """The next offset of a supply job per topic, partition and group."""
+    return next_offsets(spark, _paths(root)["applied"])

@@ -1,16 +1,21 @@
+import json
 import os
+from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from casegrid.plans import cases as case_plans
 from casegrid.plans import streams as stream_plans
 from casegrid.plans import supplies as supply_plans
 from casegrid.plans.streams import RESULT_SCHEMAS
+from casegrid.schemas import ENVELOPE
 from casegrid.sources.topics import stream_landed_topic
 from casegrid.streaming import cases as SC
 from casegrid.streaming import supplies as SS
+from casegrid.streaming.ledger import RANGES, fresh_messages, read_parts, record_applied
 
 from conftest import rows
 
@@ -82,16 +87,71 @@ def test_supply_stream_equals_batch_across_restart(spark, small_dir, tmp_path):
     assert positions == ranges
 
 
-def test_replayed_supply_batch_changes_nothing(spark, small_dir, tmp_path):
+def shuffled_batches(feed, parts):
+    """The feed dealt into batches without regard to offsets; some messages are in two of them."""
+    dealt = feed.withColumn("_n", F.pmod(F.xxhash64("partition", "offset"), F.lit(parts)))
+    again = F.pmod(F.xxhash64("offset"), F.lit(5)) == 0
+    return [dealt.where((F.col("_n") == i) | (again & (F.col("_n") == i - 1))).drop("_n")
+            for i in range(parts)]
+
+
+def test_supply_batches_in_any_order_count_once(spark, small_dir, tmp_path):
     feed = spark.read.parquet(os.path.join(small_dir, "supply_feed.parquet"))
-    first = feed.where(F.col("offset") % 2 == 0)
-    second = feed.where(F.col("offset") % 2 == 1)
     store = str(tmp_path / "store")
-    SS.process_supply_batch(spark, first, 0, store)
-    SS.process_supply_batch(spark, second, 1, store)
-    once = rows(SS.read_inventory(spark, store))
-    SS.process_supply_batch(spark, second, 1, store)
-    assert rows(SS.read_inventory(spark, store)) == once
+    for number, batch in enumerate(shuffled_batches(feed, 3)):
+        SS.process_supply_batch(spark, batch, number, store)
+        SS.process_supply_batch(spark, batch, number, store)  # a replay after a failure
+    assert rows(SS.read_inventory(spark, store)) == rows(supply_plans.inventory_balance(spark, small_dir))
+    assert rows(SS.read_daily_flow(spark, store)) == rows(supply_plans.daily_item_flow(spark, small_dir))
+
+
+def test_applied_ranges_grow_together(spark, tmp_path):
+    path = str(tmp_path / "applied")
+    for number, offsets in enumerate([[0, 2, 4], [1, 2, 3, 3], [7, 1_000_000], [5, 6, 0]]):
+        batch = spark.createDataFrame([("t", 0, o) for o in offsets], "topic string, partition int, offset bigint")
+        fresh = fresh_messages(spark, batch, path, number)
+        seen = [[0, 2, 4], [1, 3], [7, 1_000_000], [5, 6]][number]
+        assert sorted(r["offset"] for r in fresh.collect()) == seen
+        record_applied(spark, fresh, path, number, "g")
+    stored = read_parts(spark, path, RANGES).select("first_offset", "next_offset")
+    assert rows(stored) == [(0, 8), (1_000_000, 1_000_001)]
+
+
+def case_message(offset, **members):
+    """A made-up case message."""
+    return (None, json.dumps(members).encode(), "cases", 0, offset, datetime(2022, 3, 1, 0, 0, offset))
+
+
+def province(offset, day, number, name):
+    return case_message(offset, dateTime=day, provinceShortName=name, locationId=number,
+                        confirmedCount=1, statisticsData="[]")
+
+
+def city(offset, day, name, province_name):
+    return case_message(offset, dateTime=day, provinceShortName=province_name, parentLocationId=1,
+                        cityName=name, confirmedCount=1)
+
+
+@pytest.mark.parametrize("batches", [
+    # Days without a month are kept beside each other.
+    [[province(0, "", 1, "A")], [province(1, "", 2, "B")]],
+    # The default province is the smallest of all records, superseded ones too.
+    [[province(0, "2022-03-01", 1, "A"), province(1, "2022-03-01", 1, "B"),
+      city(2, "2022-03-01", "x", "A"), city(3, "2022-03-01", "y", "B")]],
+    # A city that moves to another province leaves the drill-down.
+    [[province(0, "2022-03-01", 1, "A"), city(1, "2022-03-01", "x", "A")], [city(2, "2022-03-01", "x", "B")]],
+    # A copy of a rejected message is one reject.
+    [[case_message(0, dateTime="2022-03-01")], [case_message(0, dateTime="2022-03-01")]],
+])
+def test_case_job_keeps_the_tables_of_the_batch_queries(spark, tmp_path, batches):
+    store = SC.CaseStore(str(tmp_path / "store"))
+    for number, batch in enumerate(batches):
+        SC.process_case_batch(spark, spark.createDataFrame(batch, ENVELOPE), number, store)
+    whole = tmp_path / "tables"
+    spark.createDataFrame(sum(batches, []), ENVELOPE).write.parquet(str(whole / "case_feed.parquet"))
+    for name in ("province_snapshot", "national_summary", "city_drilldown", "case_rejects"):
+        want = getattr(case_plans, name)(spark, str(whole))
+        assert rows(SC.read_case_table(spark, store, name, want.schema)) == rows(want), name
 
 
 def test_case_stream_equals_batch(spark, small_dir, tmp_path):
