@@ -1,8 +1,9 @@
 """Short-range forecasts and anomaly scores from daily series.
 
-Both forecasts fit a least-squares line to the most recent days of each
-series, from sums computed by ordinary aggregates (no per-group Python),
-and project it forward with a band of two residual standard deviations.
+Both forecasts fit a least-squares line to the whole of each series, in
+which a day weighs half as much as one a week later, from sums computed by
+ordinary aggregates (no per-group Python), and project it forward with a
+band of two residual standard deviations.
 Anomalies are robust z-scores against each province's trailing days.
 """
 
@@ -13,27 +14,29 @@ from pyspark.sql import functions as F
 
 from casegrid.functions.time import local_date, parse_day
 
-FIT_DAYS = 14
+#: Days after which an observation weighs half as much.
+HALF_LIFE = 7
 
 
 def _line_forecast(series: DataFrame, keys: list[str], horizon: int,
-                   fit_days: int = FIT_DAYS) -> DataFrame:
-    """Fit y = a + b*x over each key's last ``fit_days`` days and project ``horizon`` days.
+                   half_life: float = HALF_LIFE) -> DataFrame:
+    """Fit y = a + b*x to each key's days, weighted by age, and project ``horizon`` days.
 
     ``series`` has ``keys``, ``_d`` (DATE) and ``y``, one row per key and day
     with no gaps. Forecasts are floored at zero because counts cannot be
     negative.
     """
     last = series.groupBy(*keys).agg(F.max("_d").alias("_last"))
-    recent = (series.join(last, keys)
-              .where(F.col("_d") > F.date_sub("_last", fit_days))
-              .withColumn("x", F.datediff("_d", "_last").cast("double")))
-    fit = recent.groupBy(*keys, "_last").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("x").alias("sx"), F.sum("y").alias("sy"),
-        F.sum(F.col("x") * F.col("x")).alias("sxx"), F.sum(F.col("x") * F.col("y")).alias("sxy"),
-        F.sum(F.col("y") * F.col("y")).alias("syy"))
+    aged = (series.join(last, keys)
+            .withColumn("x", F.datediff("_d", "_last").cast("double"))
+            .withColumn("w", F.pow(F.lit(2.0), F.col("x") / F.lit(half_life))))
+    w, x, y = F.col("w"), F.col("x"), F.col("y")
+    fit = aged.groupBy(*keys, "_last").agg(
+        F.sum(w).alias("n"), F.sum(w * x).alias("sx"), F.sum(w * y).alias("sy"),
+        F.sum(w * x * x).alias("sxx"), F.sum(w * x * y).alias("sxy"), F.sum(w * y * y).alias("syy"),
+        F.count(F.lit(1)).alias("days"))
     denom = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom) \
+    slope = F.when(F.col("days") > 1, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / denom) \
         .otherwise(F.lit(0.0))
     coef = fit.select(*keys, "_last", "n", "sx", "sy", "sxx", "sxy", "syy",
                       slope.alias("b")).withColumn("a", (F.col("sy") - F.col("b") * F.col("sx")) / F.col("n"))
@@ -41,7 +44,7 @@ def _line_forecast(series: DataFrame, keys: list[str], horizon: int,
     sse = (F.col("syy") - 2 * F.col("a") * F.col("sy") - 2 * F.col("b") * F.col("sxy")
            + F.col("n") * F.col("a") * F.col("a") + 2 * F.col("a") * F.col("b") * F.col("sx")
            + F.col("b") * F.col("b") * F.col("sxx"))
-    sigma = F.sqrt(F.greatest(sse, F.lit(0.0)) / F.greatest(F.col("n") - 2, F.lit(1)))
+    sigma = F.sqrt(F.greatest(sse, F.lit(0.0)) / F.greatest(F.col("n") - 2, F.lit(1.0)))
     ahead = coef.select(*keys, "_last", "a", "b", sigma.alias("sigma"),
                         F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizon"))
     point = F.col("a") + F.col("b") * F.col("horizon")
