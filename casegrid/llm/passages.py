@@ -39,6 +39,8 @@ WORD_BYTES = 5
 #: Stretches that a task remembers to have sent.
 REMEMBERED = 2_000_000
 ODD = np.uint64(0xD6E8FEB86659FD93)
+#: Places in a text are below this; above it stands the text's checksum, as rows may share an id.
+PLACES = 1 << 37
 #: Stands for a null id, which counts as larger than any other.
 NO_ID = (1 << 63) - 1
 
@@ -49,6 +51,12 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_strings(distinct)[codes], starts
 
 
+def checksums(texts: pa.Array) -> np.ndarray:
+    """A multiple of ``PLACES`` for each text, to tell the texts of one id apart."""
+    data, ends = string_bytes(texts)
+    return np.array([zlib.crc32(data[a:b]) >> 7 for a, b in zip(ends, ends[1:])], np.int64) * PLACES
+
+
 def stretches(hashes: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of consecutive windows with one anchor: the anchor, the first window, their number."""
     groups = min(GROUP, window)
@@ -168,10 +176,11 @@ def _shared_stretches(docs: DataFrame, window: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                hashes, starts = word_hashes(pc.fill_null(part.column(1), ""))
+                texts = pc.fill_null(part.column(1), "")
+                hashes, starts = word_hashes(texts)
                 anchors, first, count = stretches(hashes, starts, window)
                 owner = np.searchsorted(starts, first, side="right") - 1
-                place = (first - starts[owner]) * (STRETCH + 1) + count
+                place = checksums(texts)[owner] + (first - starts[owner]) * (STRETCH + 1) + count
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchors), part.column(0).take(pa.array(owner)), pa.array(place)],
                     names=["anchor", "doc_id", "place"])
@@ -184,7 +193,7 @@ def _shared_stretches(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _cut(docs: DataFrame, window: int, once: bool) -> DataFrame:
-    """From ``doc_id``, ``row`` and ``places`` the words of the shared stretches: ``key`` deals them to shards, ``start`` is the first word.
+    """From ``doc_id``, ``row`` and ``places`` the words of the shared stretches: ``key`` deals them to shards, ``start`` is the first word, with the text's checksum.
 
     A stretch with a common anchor (a negative place) is cut into its single windows. With
     ``once`` a task gives equal stretches only for the first document; ``docs`` is sorted by id.
@@ -193,11 +202,15 @@ def _cut(docs: DataFrame, window: int, once: bool) -> DataFrame:
         seen = np.empty(0, np.uint64)
         for batch in batches:
             for part in _parts(batch):
-                hashes, starts = word_hashes(_texts(part.column(1)))
-                lists = part.column(2)
+                texts = _texts(part.column(1))
+                hashes, starts = word_hashes(texts)
+                lists, own = part.column(2), checksums(texts)
                 owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
                 place = lists.flatten().to_numpy(zero_copy_only=False)
-                first, count = np.divmod(np.abs(place), STRETCH + 1)
+                here = np.abs(place) - own[owner]
+                mine = (here >= 0) & (here < PLACES)
+                owner, place = owner[mine], place[mine]
+                first, count = np.divmod(here[mine], STRETCH + 1)
                 pieces = np.where(place < 0, count, 1)
                 step = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
                 owner, first = np.repeat(owner, pieces), np.repeat(first, pieces) + step
@@ -216,7 +229,8 @@ def _cut(docs: DataFrame, window: int, once: bool) -> DataFrame:
                 binary = pa.Array.from_buffers(pa.binary(), len(size), [
                     None, pa.py_buffer((total * WORD_BYTES).astype(np.int32)), pa.py_buffer(packed)])
                 found = pa.RecordBatch.from_arrays(
-                    [pa.array(key), pa.array(ids.view(np.int64)), binary, part.column(0).take(pa.array(owner)), pa.array(first)],
+                    [pa.array(key), pa.array(ids.view(np.int64)), binary, part.column(0).take(pa.array(owner)),
+                     pa.array(own[owner] + first)],
                     names=["key", "id", "words", "doc_id", "start"])
                 if once:
                     _, new = np.unique(ids, return_index=True)
@@ -272,7 +286,9 @@ def _remove(texts: pa.Array, lists: pa.ListArray, window: int) -> tuple[pa.Array
     heads = np.flatnonzero(head)
     starts = np.searchsorted(heads, ends)
     owner = np.repeat(np.arange(len(lists)), pc.fill_null(lists.value_lengths(), 0).to_numpy(zero_copy_only=False))
-    begin = starts[owner] + lists.flatten().to_numpy(zero_copy_only=False)
+    here = lists.flatten().to_numpy(zero_copy_only=False) - checksums(texts)[owner]
+    mine = (here >= 0) & (here < PLACES)
+    begin = starts[owner[mine]] + here[mine]
     change = np.zeros(len(heads) + 1, np.int64)
     np.add.at(change, begin, 1)
     np.add.at(change, begin + window, -1)
@@ -291,7 +307,7 @@ def _remove(texts: pa.Array, lists: pa.ListArray, window: int) -> tuple[pa.Array
 def remove_repeats(docs: DataFrame, window: int = 13, carry: list[str] | None = None) -> DataFrame:
     """Every document's text without the passages that a document with a smaller ``doc_id`` has.
 
-    ``docs`` has a unique integer ``doc_id`` and ``text``. A word goes if it lies in a window of
+    ``docs`` has an integer ``doc_id`` and ``text``; rows may share an id. A word goes if it lies in a window of
     ``window`` words that also starts in a document with a smaller id; what other removals leave
     does not matter. Columns: ``document`` (the carried columns of ``docs``), ``text`` (with the
     white space of the input between kept words), ``n_words`` and ``n_removed``. A null or empty

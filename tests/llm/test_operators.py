@@ -138,6 +138,15 @@ def test_passages(docs, texts, empty, monkeypatch, common):
     assert passages.remove_repeats(empty).count() == 0
 
 
+def test_passages_of_rows_that_share_an_id(spark):
+    text = lambda start, count: " ".join(f"w{k}" for k in range(start, start + count))
+    rows = [(None, text(1000, 300) + " " + text(0, 40)), (None, text(0, 40)), (None, "few words"), (1, text(0, 40)),
+            (7, text(2000, 500) + " " + text(0, 40)), (7, text(0, 40) + " x"), (7, "short"), (7, None)]
+    result = passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), carry=["doc_id"])
+    got = sorted((r.document.doc_id or 99, r.n_words, r.n_removed) for r in result.collect())
+    assert got == [(1, 40, 0), (7, 0, 0), (7, 1, 0), (7, 41, 40), (7, 540, 40), (99, 2, 0), (99, 40, 40), (99, 340, 40)]
+
+
 def simhash_of(text):
     words = WORD.findall("".join(c.lower() if "A" <= c <= "Z" else c for c in text))
     shingles = [" ".join(words[k:k + 4]) for k in range(max(len(words) - 3, min(len(words), 1)))]
