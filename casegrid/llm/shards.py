@@ -60,6 +60,10 @@ class Shard:
                    WaveletMatrix([BitPlane(p, size) for p in parts[2:]], size))
 
 
+#: Stands for a null id in the files.
+NO_ID = -(1 << 63)
+
+
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path or URI, and the path in it."""
     if path.startswith("file:/") and not path.startswith("file://"):
@@ -69,14 +73,15 @@ def open_store(path: str) -> tuple[fs.FileSystem, str]:
 
 def write_shards(docs: DataFrame, path: str, tokenizer: str, end: int = 1, keeps_spaces: bool = False,
                  shard_ids: int = 4_000_000) -> None:
-    """Writes the ids of all documents (``doc_id``, ``text``) in ascending order of ``doc_id``.
+    """Writes the ids of all documents (``doc_id``, ``text``) in ascending order of ``doc_id``, those
+    without one first.
 
     Each document ends with the id ``end``; a null or empty text is that id alone. Files get about
     ``shard_ids`` ids and sort by name in the order of the documents. ``path`` is a new folder in
     storage that all executors share. A file appears under its name only when it is complete, and
     a repeated task writes the same file again. ``manifest`` beside them lists the files.
     """
-    ordered = (docs.select(column("doc_id").cast("long").alias("doc_id"), column("text").alias("text"))
+    ordered = (docs.select(F.coalesce(column("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), column("text").alias("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,4 +145,4 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
                          StructField("at", LongType()), StructField("n_tokens", LongType()),
                          StructField("ids", BinaryType())])
     return (content.mapInArrow(run, schema).join(files, "file")
-            .select("doc_id", (F.col("before") + F.col("at")).alias("start"), "n_tokens", "ids"))
+            .select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), (F.col("before") + F.col("at")).alias("start"), "n_tokens", "ids"))

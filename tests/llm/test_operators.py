@@ -64,6 +64,16 @@ def test_top_matches(spark):
     assert search.top_matches(vectors.limit(1), vectors.limit(1)).count() == 0
 
 
+def test_rows_without_an_id(spark, tmp_path):
+    vectors = spark.createDataFrame([(1, [1, 2]), (None, [3, 3]), (2, [1]), (3, None)], "vec_id long, vector array<long>")
+    assert sorted(map(tuple, search.top_matches(vectors, vectors).collect())) == [(1, 1, 2, 1), (2, 1, 1, 1)]
+    large = (1 << 60) + 1  # not a floating-point number
+    documents = spark.createDataFrame([(large, "a b"), (None, "c"), (None, None)], "doc_id long, text string")
+    shards.write_shards(documents, str(tmp_path / "ids"), tokenizer_file("word_bpe_49k.json"))
+    got = shards.read_shards(spark, str(tmp_path / "ids")).orderBy("start").collect()
+    assert [r.doc_id for r in got] == [None, None, large]
+
+
 def test_packing(docs, texts, empty):
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
