@@ -36,6 +36,7 @@ COMMON = 5000
 SHARD_WORDS = 400_000
 #: Bytes of a word's hash that are sent to the shards.
 WORD_BYTES = 5
+WORD_MASK = np.uint64((1 << 8 * WORD_BYTES) - 1)
 #: Stretches that a task remembers to have sent.
 REMEMBERED = 2_000_000
 ODD = np.uint64(0xD6E8FEB86659FD93)
@@ -75,6 +76,13 @@ def stretches(hashes: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.n
     return anchors[first], at[first], np.diff(np.append(first, len(at)))
 
 
+def stretch_ids(words: np.ndarray, edges: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each stretch, from the parts of the word hashes that the shards get, and its key."""
+    place = np.arange(len(words)) - np.repeat(edges[:-1], np.diff(edges))
+    powers = np.cumprod(np.full(int(np.diff(edges).max(initial=1)), ODD, np.uint64))
+    return mix(sums((words & WORD_MASK) * powers[place], edges) + mix(keys)).view(np.int64)
+
+
 class PassageIndex:
     """FM-index of word sequences that reports, for every window, the smallest id that has it."""
 
@@ -193,13 +201,18 @@ def _shared_stretches(docs: DataFrame, window: int) -> DataFrame:
 
 
 def _cut(docs: DataFrame, window: int, once: bool) -> DataFrame:
-    """From ``doc_id``, ``row`` and ``places`` the words of the shared stretches: ``key`` deals them to shards, ``start`` is the first word, with the text's checksum.
+    """The shared stretches of ``docs`` (``doc_id``, ``row`` and ``places``); ``key`` deals them to shards.
 
     A stretch with a common anchor (a negative place) is cut into its single windows. With
-    ``once`` a task gives equal stretches only for the first document; ``docs`` is sorted by id.
+    ``once`` the result has the stretches' ``words``, and a task gives equal stretches only for the
+    first document; ``docs`` is sorted by id. Otherwise it has every stretch's ``id`` and ``start``,
+    the first word with the text's checksum.
     """
+    kinds = {"key": "long", "words": "binary", "doc_id": "long"} if once else dict.fromkeys(
+        ["key", "id", "doc_id", "start"], "long")
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.empty(0, np.uint64)
+        seen = np.empty(0, np.int64)
         for batch in batches:
             for part in _parts(batch):
                 texts = _texts(part.column(1))
@@ -222,24 +235,21 @@ def _cut(docs: DataFrame, window: int, once: bool) -> DataFrame:
                                anchors[np.minimum(np.searchsorted(runs, begin), len(anchors) - 1)] if len(anchors) else 0)
                 total = np.concatenate([[0], np.cumsum(size)])
                 words = hashes[np.arange(total[-1]) + np.repeat(begin - total[:-1], size)]
-                place = np.arange(total[-1]) - np.repeat(total[:-1], size)
-                powers = np.cumprod(np.full(int(size.max(initial=1)), ODD, np.uint64))
-                ids = mix(sums(words * powers[place], total) + mix(key))
-                packed = np.ascontiguousarray(words.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES])
-                binary = pa.Array.from_buffers(pa.binary(), len(size), [
-                    None, pa.py_buffer((total * WORD_BYTES).astype(np.int32)), pa.py_buffer(packed)])
-                found = pa.RecordBatch.from_arrays(
-                    [pa.array(key), pa.array(ids.view(np.int64)), binary, part.column(0).take(pa.array(owner)),
-                     pa.array(own[owner] + first)],
-                    names=["key", "id", "words", "doc_id", "start"])
+                ids = stretch_ids(words, total, key)
+                found = {"key": pa.array(key), "doc_id": part.column(0).take(pa.array(owner))}
                 if once:
+                    packed = np.ascontiguousarray(words.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES])
+                    found["words"] = pa.Array.from_buffers(pa.binary(), len(size), [
+                        None, pa.py_buffer((total * WORD_BYTES).astype(np.int32)), pa.py_buffer(packed)])
                     _, new = np.unique(ids, return_index=True)
                     new = np.sort(new[~np.isin(ids[new], seen)])
                     seen = np.concatenate([seen if len(seen) < REMEMBERED else seen[:0], ids[new]])
-                    found = found.take(pa.array(new))
-                yield found
+                    found = {name: values.take(pa.array(new)) for name, values in found.items()}
+                else:
+                    found |= {"id": pa.array(ids), "start": pa.array(own[owner] + first)}
+                yield pa.RecordBatch.from_arrays([found[name] for name in kinds], names=list(kinds))
 
-    return docs.mapInArrow(run, "key long, id long, words binary, doc_id long, start long")
+    return docs.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in kinds.items()))
 
 
 def _first_owners(found: DataFrame, window: int) -> DataFrame:
@@ -249,7 +259,7 @@ def _first_owners(found: DataFrame, window: int) -> DataFrame:
         waiting: list[pa.RecordBatch] = []
         for batch in batches:
             waiting.append(batch)
-            if sum(b.column(2).nbytes for b in waiting) >= WORD_BYTES * SHARD_WORDS:
+            if sum(b.column(1).nbytes for b in waiting) >= WORD_BYTES * SHARD_WORDS:
                 table = pa.Table.from_batches(waiting).combine_chunks()
                 keys = table["key"].to_numpy()
                 done = int(np.searchsorted(keys, keys[-1]))  # rows of one key stay together
@@ -266,19 +276,24 @@ def _first_owners(found: DataFrame, window: int) -> DataFrame:
         data, starts = string_bytes(packed)
         words = np.zeros((len(data) // WORD_BYTES, 8), np.uint8)
         words[:, :WORD_BYTES] = data.reshape(-1, WORD_BYTES)
-        index = PassageIndex(words.view("<u8").ravel(), starts // WORD_BYTES, table["doc_id"].to_numpy(), window)
+        words, starts = words.view("<u8").ravel(), starts // WORD_BYTES
+        keys = table["key"].to_numpy()
+        ids = stretch_ids(words, starts, keys)
+        index = PassageIndex(words, starts, table["doc_id"].to_numpy(), window)
         least, places = index.smallest_owners()
         lists = pa.ListArray.from_arrays(pa.array(places, pa.int32()), pa.array(least))
-        result = pa.RecordBatch.from_arrays([pa.concat_arrays(table["key"].chunks), pa.concat_arrays(table["id"].chunks), lists],
-                                            names=["key", "id", "owners"])
-        yield result.take(pa.array(np.unique(table["id"].to_numpy(), return_index=True)[1]))
+        result = pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids), lists], names=["key", "id", "owners"])
+        yield result.take(pa.array(np.unique(ids, return_index=True)[1]))
 
-    return (found.drop("start").repartition("key").sortWithinPartitions("key")
+    return (found.repartition("key").sortWithinPartitions("key")
             .mapInArrow(run, "key long, id long, owners array<long>"))
 
 
 def _remove(texts: pa.Array, lists: pa.ListArray, window: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Texts without the words of the listed windows, word counts, and counts of removed words."""
+    """Texts without the words of the listed windows, word counts, and counts of removed words.
+
+    Windows are listed by stretch: bit k of ``steps`` stands for the window k words after ``start``.
+    """
     data, ends = string_bytes(texts)
     space = (data == 32) | ((data >= 9) & (data <= 13))
     head = ~space & np.concatenate([[True], space[:-1]])
@@ -286,9 +301,12 @@ def _remove(texts: pa.Array, lists: pa.ListArray, window: int) -> tuple[pa.Array
     heads = np.flatnonzero(head)
     starts = np.searchsorted(heads, ends)
     owner = np.repeat(np.arange(len(lists)), pc.fill_null(lists.value_lengths(), 0).to_numpy(zero_copy_only=False))
-    here = lists.flatten().to_numpy(zero_copy_only=False) - checksums(texts)[owner]
+    found = lists.flatten()
+    here = found.field("start").to_numpy(zero_copy_only=False) - checksums(texts)[owner]
     mine = (here >= 0) & (here < PLACES)
-    begin = starts[owner[mine]] + here[mine]
+    steps = found.field("steps").to_numpy(zero_copy_only=False)[mine]
+    stretch, step = np.nonzero(steps[:, None] >> np.arange(STRETCH) & 1)
+    begin = (starts[owner[mine]] + here[mine])[stretch] + step
     change = np.zeros(len(heads) + 1, np.int64)
     np.add.at(change, begin, 1)
     np.add.at(change, begin + window, -1)
@@ -318,9 +336,11 @@ def remove_repeats(docs: DataFrame, window: int = 13, carry: list[str] | None =
     narrow = docs.select(F.coalesce(column("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), column("text").alias("text"))
     shared = packed.join(_shared_stretches(narrow, window), "doc_id").select("doc_id", "row", "places")
     owners = _first_owners(_cut(shared.sortWithinPartitions("doc_id"), window, once=True), window)
-    gone = (_cut(shared, window, once=False).select("key", "id", "doc_id", "start").join(owners, ["key", "id"])
-            .select("doc_id", "start", F.posexplode("owners").alias("step", "owner")).where("owner < doc_id")
-            .groupBy("doc_id").agg(F.collect_set(F.col("start") + F.col("step")).alias("windows")))
+    earlier = F.transform("owners", lambda owner, step: F.when(
+        owner < F.col("doc_id"), F.call_function("shiftleft", F.lit(1).cast("long"), step)).otherwise(F.lit(0).cast("long")))
+    gone = (_cut(shared, window, once=False).join(owners, ["key", "id"])
+            .select("doc_id", "start", F.aggregate(earlier, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b)).alias("steps"))
+            .where("steps != 0").groupBy("doc_id").agg(F.collect_set(F.struct("start", "steps")).alias("windows")))
     joined = packed.join(gone, "doc_id", "left").select("row", "windows")
     schema = StructType([joined.schema["row"].dataType["document"], StructField("text", StringType()),
                          StructField("n_words", LongType()), StructField("n_removed", LongType())])
