@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
+_FRACTION_TYPES = "DECIMAL|DOUBLE|FLOAT"
 _INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
@@ -104,10 +105,15 @@ def members_as_text(obj: Column, names: list[str]) -> Column:
     """Several members at once, each as its JSON text (strings unquoted), in a struct.
 
     One cast of the object replaces a lookup per member. The struct is null
-    when the VARIANT is not an object; an absent or null member is null.
+    when the VARIANT is not an object; an absent or null member is null, and
+    so is a number written with a fraction or exponent, whose text would
+    lose that (``12.0`` gives ``12``). Only objects that hold such a number
+    are read member by member.
     """
     fields = ", ".join(f"`{n}`: string" for n in names)
-    return F.try_variant_get(obj, "$", f"struct<{fields}>")
+    text = F.try_variant_get(obj, "$", f"struct<{fields}>")
+    exact = F.struct(*[F.when(~json_type(member(obj, n)).rlike(_FRACTION_TYPES), text[n]).alias(n) for n in names])
+    return F.when(json_type(obj).rlike(_FRACTION_TYPES), exact).otherwise(text)
 
 
 def count_from_text(text: Column) -> Column:

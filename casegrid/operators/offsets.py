@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casegrid.operators.messages import MESSAGE_ID, distinct_messages
@@ -54,3 +54,19 @@ def consumer_lag(stored: DataFrame, ranges: DataFrame) -> DataFrame:
     joined = stored.join(ranges.select(*PARTITION_KEY, "next_offset"), PARTITION_KEY)
     return joined.select(*COMMIT_KEY, F.col("offset").alias("committed"), "next_offset",
                          (F.col("next_offset") - F.col("offset")).alias("lag"))
+
+
+def commit_gaps(commits: DataFrame, interval_seconds: int = 6 * 3600) -> DataFrame:
+    """Periods longer than the interval in which a group committed nothing on a partition.
+
+    Two commits in one slice of time as long as the interval are no gap, so only the first and last
+    commit of each slice are compared with their neighbours; a busy group is not sorted whole.
+    """
+    micros = F.unix_micros("committed_at")
+    slices = (commits.where(F.col("committed_at").isNotNull())
+              .groupBy(*COMMIT_KEY, F.floor(micros / F.lit(interval_seconds * 1_000_000)).alias("_slice"))
+              .agg(F.min("committed_at").alias("gap_end"), F.max("committed_at").alias("_last")))
+    before = F.lag("_last").over(Window.partitionBy(*COMMIT_KEY).orderBy("_slice"))
+    length = F.unix_micros("gap_end") - F.unix_micros("gap_start")
+    return (slices.withColumn("gap_start", before).where(length > interval_seconds * 1_000_000)
+            .select(*COMMIT_KEY, "gap_start", "gap_end", (length / F.lit(60_000_000)).alias("minutes")))

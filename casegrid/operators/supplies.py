@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casegrid.functions import json as J
-from casegrid.functions.time import MICROS_PER_HOUR, local_date
+from casegrid.functions.time import MICROS_PER_HOUR, local_date, parse_day
 from casegrid.operators.messages import MESSAGE_ID, distinct_messages
 from casegrid.schemas import LEDGER_COLUMNS, MOVEMENT_KINDS
 
@@ -166,3 +166,24 @@ def days_of_cover(balance: DataFrame, flow: DataFrame, days: int = 14) -> DataFr
     cover = (F.when(F.col("stock") <= 0, F.lit(0.0))
              .when(rate > 0, F.col("stock") / rate))
     return joined.select("name", "stock", rate.alias("daily_use"), cover.alias("days_of_cover"))
+
+
+def use_after_cases(trend: DataFrame, flow: DataFrame, max_lag: int = 14) -> DataFrame:
+    """Correlation of daily new cases with the supplies used or asked for some days later.
+
+    One row per lag from 0 to ``max_lag`` days. Days that lack either value are left out; the
+    correlation is null for fewer than two days or when one side never changes.
+    """
+    taken = [kind for kind, _, sign in MOVEMENT_KINDS if sign < 0]
+    lags = flow.sparkSession.range(max_lag + 1).select(F.col("id").cast("int").alias("lag_days"))
+    cases = (trend.select(parse_day(F.col("dateId"), "yyyyMMdd").alias("_day"), F.col("confirmedIncr").alias("_new"))
+             .where(F.col("_day").isNotNull())
+             .select("_new", F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag_days"), "_day")
+             .withColumn("day", F.date_add("_day", F.col("lag_days"))))
+    use = flow.where(F.col("from").isin(taken)).groupBy("day").agg(F.sum("quantity").alias("_use"))
+    changes = (F.min("_new") < F.max("_new")) & (F.min("_use") < F.max("_use"))
+    found = (cases.join(use, "day").groupBy("lag_days")
+             .agg(F.count(F.lit(1)).alias("days"),
+                  F.when(changes, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("_new", "_use")))).alias("correlation")))
+    return (lags.join(found, "lag_days", "left")
+            .select("lag_days", F.coalesce("days", F.lit(0).cast("bigint")).alias("days"), "correlation"))

@@ -14,7 +14,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casegrid.schemas import FIVE_COUNTERS
+from casegrid.operators.cases import imported_ranking
+from casegrid.schemas import AREA_COUNTERS, FIVE_COUNTERS
 from casegrid.session import run_dir
 from casegrid.sources.tables import table_path
 from casegrid.sources.topics import stream_landed_topic
@@ -71,27 +72,72 @@ def case_results_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def national_summary_stream(spark: SparkSession, tables_dir: str, emit=None) -> DataFrame:
-    """The live national totals after the case topic is drained.
+def _live_result(spark: SparkSession, tables_dir: str, name: str, emit=None, view=None) -> DataFrame:
+    """Drains the case topic, emitting the whole current table ``name`` after every micro-batch.
 
-    ``emit`` receives the complete totals after every micro-batch.
+    ``view`` turns the table into what is emitted. ``emit`` gets that and the batch's number; by
+    default every emitted result is kept as Parquet in a folder of its own. The last one is returned.
     """
-    store = SC.CaseStore(run_case_job(spark, tables_dir, results=("national_summary",),
-                                      emit=emit))
-    return SC.read_case_table(spark, store, "national_summary", _schema(spark, "national_summary"))
+    view = view or (lambda table: table)
+    emitted = run_dir(spark, "live-results")
 
+    def keep(result: DataFrame, batch_id: int) -> None:
+        result.write.mode("overwrite").parquet(os.path.join(emitted, f"batch_id={batch_id}"))
 
-def province_projection_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every province record appended once by the projection stream."""
-    root = run_dir(spark, "province-projection")
+    store = SC.CaseStore(run_case_job(
+        spark, tables_dir, results=(name,),
+        emit=lambda table, batch_id: (emit or keep)(view(table), batch_id)))
+    return view(SC.read_case_table(spark, store, name, _schema(spark, name)))
+
+
+def national_summary_stream(spark: SparkSession, tables_dir: str, emit=None) -> DataFrame:
+    """The live national totals per crawl day, emitted in full after every micro-batch."""
+    return _live_result(spark, tables_dir, "national_summary", emit)
+
+
+def national_trend_stream(spark: SparkSession, tables_dir: str, emit=None) -> DataFrame:
+    """The live national trend per history day, emitted in full after every micro-batch."""
+    return _live_result(spark, tables_dir, "national_trend", emit)
+
+
+def imported_ranking_stream(spark: SparkSession, tables_dir: str, emit=None) -> DataFrame:
+    """The live ranking of imported-case totals, emitted in full after every micro-batch."""
+    return _live_result(spark, tables_dir, "imported_by_province", emit, imported_ranking)
+
+
+PROJECTED = ("topic STRING, partition INT, offset BIGINT, datetime STRING, locationId BIGINT, "
+             "provinceShortName STRING")
+
+
+def _projections(spark: SparkSession, tables_dir: str, tables, province=None) -> dict[str, DataFrame]:
+    """Runs the projection stream over the case topic; the tables that it appended to, by name."""
+    root = run_dir(spark, "projections")
     messages = stream_landed_topic(spark, table_path(tables_dir, "case_feed"))
     _drain(SC.start_projection_stream(spark, messages, os.path.join(root, "store"),
-                                      os.path.join(root, "checkpoint")))
-    schema = spark.createDataFrame(
-        [], "topic STRING, partition INT, offset BIGINT, " + RESULT_SCHEMAS["province_snapshot"]).schema
-    rows = read_stored_batches(spark, os.path.join(root, "store", "province_records"), schema)
-    return rows.select("topic", "partition", "offset", "datetime", "locationId",
-                       "provinceShortName", *FIVE_COUNTERS)
+                                      os.path.join(root, "checkpoint"), tables=tables, province=province))
+    result = {}
+    for name in tables:
+        more = [f"{c} {'STRING' if c == 'cityName' else 'BIGINT'}" for c in SC.PROJECTIONS[name][1]]
+        schema = spark.createDataFrame([], ", ".join([PROJECTED, *more])).schema
+        result[name] = read_stored_batches(spark, os.path.join(root, "store", name), schema)
+    return result
+
+
+def province_projection_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every province record appended once by the projection stream."""
+    return _projections(spark, tables_dir, ("province_records",))["province_records"]
+
+
+def case_projections_stream(spark: SparkSession, tables_dir: str, province: str | None = None) -> DataFrame:
+    """The drill-down, risk-area and facility projections of every record, as they were appended.
+
+    Rows name their table; columns that a table lacks are null. ``province`` limits the drill-down.
+    """
+    tables = _projections(spark, tables_dir, ("city_drilldown", "risk_areas", "facility_counts"), province)
+    named = [rows.withColumn("table_name", F.lit(name)) for name, rows in tables.items()]
+    return (reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
+            .select("table_name", "topic", "partition", "offset", "datetime", "locationId",
+                    "provinceShortName", "cityName", *FIVE_COUNTERS, *AREA_COUNTERS))
 
 
 def run_supply_job(spark: SparkSession, tables_dir: str) -> str:

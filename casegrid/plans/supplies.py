@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casegrid.operators import cases as C
 from casegrid.operators import forecast as Fc
+from casegrid.operators import history as H
 from casegrid.operators import messages as M
 from casegrid.operators import offsets as O
 from casegrid.operators import sketches as K
@@ -86,6 +88,12 @@ def supply_days_of_cover(spark: SparkSession, tables_dir: str, days: int = 14) -
     return P.days_of_cover(P.balance_from_flow(flow), flow, days)
 
 
+def supply_use_after_cases(spark: SparkSession, tables_dir: str, max_lag: int = 14) -> DataFrame:
+    feed = read_table(spark, tables_dir, "case_feed", spread=True)
+    trend = H.national_trend(H.explode_history(C.accepted_records(C.decode_case_messages(feed))))
+    return P.use_after_cases(trend, P.daily_item_flow(_movements(spark, tables_dir)), max_lag)
+
+
 def offset_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.offset_ranges(_feed(spark, tables_dir))
 
@@ -103,6 +111,10 @@ def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return O.consumer_lag(_stored(spark, tables_dir), O.offset_ranges(_feed(spark, tables_dir)))
 
 
+def consumer_commit_gaps(spark: SparkSession, tables_dir: str, interval_seconds: int = 6 * 3600) -> DataFrame:
+    return O.commit_gaps(read_table(spark, tables_dir, "offset_commits"), interval_seconds)
+
+
 def feed_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     both = _feed(spark, tables_dir).unionByName(read_table(spark, tables_dir, "case_feed"))
     return M.feed_duplicates(both)
@@ -134,6 +146,16 @@ SELECT s.topic, s."partition", s.groupid, s."offset" AS committed, r.next_offset
 FROM stored s JOIN ranges r ON s.topic = r.topic AND s."partition" = r."partition"
 """
 
+CONSUMER_COMMIT_GAPS_SQL = """
+WITH moments AS (SELECT DISTINCT topic, "partition", groupid, committed_at FROM offset_commits
+                 WHERE committed_at IS NOT NULL),
+pairs AS (SELECT *, lag(committed_at) OVER (PARTITION BY topic, "partition", groupid ORDER BY committed_at)
+          AS gap_start FROM moments)
+SELECT topic, "partition", groupid, gap_start, committed_at AS gap_end,
+       (epoch_us(committed_at) - epoch_us(gap_start)) / 60000000 AS minutes
+FROM pairs WHERE epoch_us(committed_at) - epoch_us(gap_start) > 21600000000
+"""
+
 FEED_DUPLICATES_SQL = """
 WITH feed AS (SELECT * FROM case_feed UNION ALL SELECT * FROM supply_feed),
 messages AS (SELECT topic, "partition", "offset", count(*) AS copies, any_value(value) AS value,

@@ -127,3 +127,13 @@ def test_dashboard_labels(feed):
     records = C.accepted_records(C.decode_case_messages(feed))
     trend = R.with_dashboard_labels(H.national_trend(H.explode_history(records)))
     assert trend.columns == ["dateId", "新增确诊", "累计确诊", "疑似病例", "累计治愈", "累计死亡"]
+
+
+def test_counters_are_whole_numbers(spark):
+    """Made-up counters: only an integer or a quoted one counts."""
+    texts = ["12", '"12"', "12.0", "1.2e1", "12.5", '"12\\n"', "true", "null"]
+    values = [(json.dumps({"dateTime": "2022-03-01", "provinceShortName": "A", "cityName": "x"})[:-1]
+               + f', "curedCount": 3, "deadCount": {t}}}').encode() for t in texts]
+    feed = spark.createDataFrame([(None, v, "t", 0, k, None) for k, v in enumerate(values)], ENVELOPE)
+    got = C.decode_cases(feed).orderBy("offset").select("curedCount", "deadCount").collect()
+    assert [tuple(r) for r in got] == [(3, n) for n in [12, 12, 0, 0, 0, 0, 0, 0]]

@@ -242,3 +242,27 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, small_dir, tmp_path):
     expected = rows(supply_plans.inventory_balance(spark, small_dir))
     assert rows(stream_plans.supply_inventory_stream(spark, str(tmp_path))) == expected
     assert rows(stream_plans.supply_inventory_stream(spark, small_dir)) == expected
+
+
+@pytest.mark.parametrize("name", ["national_summary", "national_trend", "imported_ranking"])
+def test_live_results_equal_batch_queries(spark, small_dir, name):
+    emitted = []
+    got = getattr(stream_plans, f"{name}_stream")(
+        spark, small_dir, emit=lambda df, batch_id: emitted.append(rows(df)))
+    want = rows(getattr(case_plans, name)(spark, small_dir))
+    assert rows(got) == want
+    assert emitted[-1] == want
+
+
+def test_case_projections_hold_every_record_once(spark, odd_dir):
+    records = case_plans.decode_cases(spark, odd_dir)
+    chosen = records.where("kind = 'city'").agg(F.min("provinceShortName")).first()[0]
+    got = stream_plans.case_projections_stream(spark, odd_dir, province=chosen)
+    record = ["topic", "partition", "offset", "datetime", "locationId", "provinceShortName"]
+    for table, kind, more in [("city_drilldown", "city", ["cityName", "confirmedCount", "deadCount"]),
+                              ("risk_areas", "province", ["highDangerCount", "midDangerCount"]),
+                              ("facility_counts", "province", ["detectOrgCount", "vaccinationOrgCount"])]:
+        want = records.where(F.col("kind") == kind)
+        if kind == "city":
+            want = want.where(F.col("provinceShortName") == chosen)
+        assert rows(got.where(F.col("table_name") == table).select(*record, *more)) == rows(want.select(*record, *more))

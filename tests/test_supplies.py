@@ -1,4 +1,5 @@
 import json
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -144,3 +145,16 @@ def test_days_of_cover(spark, small_dir):
             assert r["days_of_cover"] == 0.0
         elif r["daily_use"] > 0:
             assert abs(r["days_of_cover"] * r["daily_use"] - r["stock"]) < 1e-6
+
+
+def test_use_after_cases(spark):
+    """Made-up days on which demand follows the new cases two days later."""
+    days = [date(2022, 3, 1) + timedelta(days=k) for k in range(8)]
+    new = [3, 1, 4, 1, 5, 9, 2, 6]
+    trend = spark.createDataFrame([(d.strftime("%Y%m%d"), n) for d, n in zip(days, new)] + [("unknown", 1)],
+                                  "dateId string, confirmedIncr long")
+    flow = spark.createDataFrame([(d + timedelta(days=2), "需求", 10 * n) for d, n in zip(days, new)]
+                                 + [(days[0], "采购", 7)], "day date, from string, quantity long")
+    got = {r["lag_days"]: (r["days"], r["correlation"]) for r in P.use_after_cases(trend, flow).collect()}
+    assert sorted(got) == list(range(15))
+    assert got[2] == (8, pytest.approx(1.0)) and got[0][0] == 6 and got[14] == (0, None) and got[9] == (1, None)
