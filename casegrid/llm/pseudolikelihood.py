@@ -4,6 +4,9 @@ A small network looks at the words on both sides of a place and predicts the wor
 the log-probabilities of all words of a document, each given its neighbours, says how well the
 document fits the corpus. The network is trained on the corpus itself: every task trains a copy on
 its own part with numpy, and the copies are averaged, weighted by the words they have seen.
+
+The network knows the frequent words one by one and all others by groups. What share of its group a
+rare word has comes from the counts of all words, a table that is joined with the documents.
 """
 
 from __future__ import annotations
@@ -16,16 +19,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ArrayType, DoubleType, FloatType, LongType, StringType, StructField,
-                               StructType)
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, LongType, StructField, StructType
 
-from casegrid.llm.texts import column, encoded, hash_strings, map_texts, slices, split_words
+from casegrid.llm.texts import column, encoded, hash_strings, map_texts, slices, split_words, sums
+from casegrid.session import run_dir
 
 #: A token is a pair of a class and a member of it.
 SIDE = 64
 TOKENS = SIDE * SIDE
-#: Tokens that stand for all rare words, chosen by their hash.
+#: Tokens that stand for groups of rare words, chosen by their hash.
 RARE = 1024
+#: Added to the count of each rare word in its group, and the count of a word that was never seen.
+SMOOTHING = 0.5
 EDGE = TOKENS
 NEIGHBOURS = (-2, -1, 1, 2)
 WIDTH = 32
@@ -40,10 +45,13 @@ SHAPES = {"embed": (TOKENS + 1, WIDTH), "place": (len(NEIGHBOURS), WIDTH), "bias
 
 @dataclass
 class WordModel:
-    """The frequent words, most frequent first, and the weights of the network."""
+    """The frequent words, most frequent first, the weights of the network, the smoothed count of
+    each group of rare words, and a table of all rare words (``word``, a hash, and ``n``)."""
 
     words: list[str]
     weights: dict[str, np.ndarray]
+    groups: np.ndarray
+    rare: DataFrame
 
 
 def unpack(flat: np.ndarray) -> dict[str, np.ndarray]:
@@ -62,7 +70,7 @@ def first_weights() -> np.ndarray:
 
 
 class Reader:
-    """Turns texts into tokens and the neighbours of each."""
+    """Turns texts into tokens with the hashes of their words, and finds the neighbours of each."""
 
     def __init__(self, words: list[str]):
         self.words = pa.array(words, pa.string())
@@ -70,17 +78,26 @@ class Reader:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         words, starts = split_words(texts)
         distinct, codes = encoded(words)
-        frequent = pc.index_in(distinct, self.words)
-        rare = TOKENS - RARE + (hash_strings(distinct) % np.uint64(RARE)).astype(np.int64)
+        frequent, hashes = pc.index_in(distinct, self.words), hash_strings(distinct)
+        rare = TOKENS - RARE + (hashes % np.uint64(RARE)).astype(np.int64)
         known = pc.fill_null(frequent, -1).to_numpy(zero_copy_only=False)
-        tokens = np.where(known >= 0, known, rare)[codes]
+        return np.where(known >= 0, known, rare)[codes], hashes[codes], starts
+
+    @staticmethod
+    def neighbours(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
         around = np.full((len(tokens), len(NEIGHBOURS)), EDGE)
         begins, ends = np.repeat(starts[:-1], np.diff(starts)), np.repeat(starts[1:], np.diff(starts))
         for k, step in enumerate(NEIGHBOURS):
             at = np.arange(len(tokens)) + step
             inside = (at >= begins) & (at < ends)
             around[inside, k] = tokens[at[inside]]
-        return tokens, around, starts
+        return around
+
+
+def rare_words(tokens: np.ndarray, hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which words are rare, and for each text a hash of its rare words in any order."""
+    rare = tokens >= TOKENS - RARE
+    return rare, sums(np.where(rare, hashes, np.uint64(0)), starts).view(np.int64)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -148,32 +165,48 @@ class Trainer:
         self.seen += len(tokens)
 
 
-def frequent_words(docs: DataFrame, count: int = TOKENS - RARE) -> list[str]:
-    """The most frequent words of all texts, ties in the order of the words."""
+def count_words(docs: DataFrame) -> DataFrame:
+    """How often all texts have each word (``text``, ``word``, its hash, and ``n``), stored in a new folder."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, at=0, limit=16 << 20):
                 counts = split_words(pc.fill_null(part.column(0), ""))[0].value_counts()
-                yield pa.RecordBatch.from_arrays([counts.field(0), counts.field(1)], names=["word", "n"])
+                hashes = pa.array(hash_strings(counts.field(0)).view(np.int64))
+                yield pa.RecordBatch.from_arrays([counts.field(0), hashes, counts.field(1)], names=["text", "word", "n"])
+
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "words")
+    (docs.select(column("text").alias("text")).mapInArrow(run, "text string, word long, n long")
+     .groupBy("text", "word").agg(F.sum("n").alias("n")).write.parquet(folder))
+    return spark.read.parquet(folder)
 
-    schema = StructType([StructField("word", StringType()), StructField("n", LongType())])
-    return [r.word for r in docs.select(column("text").alias("text")).mapInArrow(run, schema).groupBy("word")
-            .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(count).collect()]
+
+def split_counts(counts: DataFrame, count: int = TOKENS - RARE) -> tuple[list[str], DataFrame]:
+    """The most frequent words, ties in the order of the words, and the table of all others."""
+    top = counts.orderBy(F.desc("n"), "text").limit(count).collect()
+    if len(top) < count:
+        return [r.text for r in top], counts.where("false")
+    last = top[-1]
+    return [r.text for r in top], counts.where((F.col("n") < last.n) | ((F.col("n") == last.n) & (F.col("text") > last.text)))
 
 
 def train_words(docs: DataFrame, rate: float = 0.05) -> WordModel:
     """Counts the words of all documents and trains the network on all of them, in one pass.
 
-    The driver gets the frequent words and one averaged set of weights, whatever the corpus' size.
+    The driver gets the frequent words, the groups' counts and one averaged set of weights, whatever
+    the corpus' size; the counts of the rare words stay a table.
     """
-    words, begin = frequent_words(docs), first_weights()
+    (words, rare), begin = split_counts(count_words(docs)), first_weights()
+    sizes = (rare.groupBy(F.col("word").bitwiseAND(RARE - 1).alias("at"))
+             .agg((F.sum("n") + SMOOTHING * F.count("n")).alias("size")).toArrow())
+    groups = np.full(RARE, SMOOTHING)
+    groups[sizes["at"].to_numpy()] += sizes["size"].to_numpy()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read, trainer = Reader(words), Trainer(begin, rate)
         for batch in batches:
             for part in slices(batch, at=0):
-                tokens, around, _ = read(pc.fill_null(part.column(0), ""))
-                trainer.learn(tokens, around)
+                tokens, _, starts = read(pc.fill_null(part.column(0), ""))
+                trainer.learn(tokens, read.neighbours(tokens, starts))
         if trainer.seen:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([trainer.seen]), pa.array([trainer.flat], pa.list_(pa.float32()))], names=["seen", "weights"])
@@ -184,7 +217,7 @@ def train_words(docs: DataFrame, rate: float = 0.05) -> WordModel:
             .agg((F.sum(F.col("weight").cast("double") * F.col("seen")) / F.sum("seen")).alias("weight")).toArrow())
     flat = begin.copy()
     flat[mean["at"].to_numpy()] = mean["weight"].to_numpy()
-    return WordModel(words, unpack(flat))
+    return WordModel(words, unpack(flat), groups, rare.select("word", "n"))
 
 
 def score_documents(docs: DataFrame, model: WordModel, carry: list[str] | None = None) -> DataFrame:
@@ -192,20 +225,38 @@ def score_documents(docs: DataFrame, model: WordModel, carry: list[str] | None =
 
     Columns: ``document`` (the carried columns of ``docs``), ``n_words``, ``log_likelihood`` (the
     sum over all words) and ``per_word`` (its mean; null without words). A null or empty text has
-    no words and the sum 0.
+    no words and the sum 0. A rare word has the probability of its group times its smoothed share
+    of the group's words; one that the model has never seen has the smallest share.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast((model.words, model.weights, np.log(SMOOTHING / model.groups)))
 
     def start():
-        read = Reader(shared.value.words)
+        words, weights, unseen = shared.value
+        read = Reader(words)
 
         def work(texts):
-            tokens, around, starts = read(texts)
-            running = np.concatenate([[0], np.cumsum(log_probabilities(shared.value.weights, tokens, around))])
-            total, count = running[starts[1:]] - running[starts[:-1]], np.diff(starts)
-            mean = pa.array(total / np.maximum(count, 1), mask=count == 0)
-            return [count, np.where(count > 0, total, 0.0), mean]
+            tokens, hashes, starts = read(texts)
+            each = log_probabilities(weights, tokens, read.neighbours(tokens, starts))
+            rare, key = rare_words(tokens, hashes, starts)
+            each[rare] += unseen[tokens[rare] - (TOKENS - RARE)]
+            return [np.diff(starts), sums(each, starts), key, sums(rare, starts)]
         return work
 
-    return map_texts(docs, start, [StructField("n_words", LongType()), StructField("log_likelihood", DoubleType()),
-                                   StructField("per_word", DoubleType())], carry)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = Reader(shared.value[0])
+        for batch in batches:
+            for part in slices(batch, at=0):
+                tokens, hashes, starts = read(pc.fill_null(part.column(0), ""))
+                rare, key = rare_words(tokens, hashes, starts)
+                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(key, np.diff(starts))[rare]),
+                                                  pa.array(hashes[rare].view(np.int64))], names=["rare", "word"])
+
+    scored = map_texts(docs, start, [StructField("n_words", LongType()), StructField("sum", DoubleType()),
+                                     StructField("rare", LongType()), StructField("n_rare", LongType())], carry)
+    # Texts with the same rare words share a key and also the mean, so copies do not disturb it.
+    seen = (docs.select(column("text").cast("string").alias("text")).mapInArrow(run, "rare long, word long")
+            .join(model.rare.hint("shuffle_hash"), "word", "left").groupBy("rare")
+            .agg(F.avg(F.log1p(F.coalesce("n", F.lit(0)) / SMOOTHING)).alias("gain")))
+    total = F.col("sum") + F.when(F.col("n_rare") > 0, F.col("n_rare") * F.col("gain")).otherwise(0.0)
+    return (scored.join(seen, "rare", "left").select("document", "n_words", total.alias("log_likelihood"))
+            .withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))))

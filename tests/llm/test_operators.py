@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -226,6 +227,22 @@ def test_pseudo_likelihood(spark):
     assert (got[1001].n_words, got[1001].log_likelihood, got[1001].per_word) == (0, 0.0, None)
 
 
+def test_rare_words_keep_their_own_counts(spark):
+    # Made-up words: more frequent ones than the network knows, then rare ones of one group.
+    group = lambda word: int(pseudolikelihood.hash_strings(pa.array([word]))[0]) % pseudolikelihood.RARE
+    often, seldom, never = [w for w in (f"r{k}" for k in range(9000)) if group(w) == 7][:3]
+    common = " ".join(f"w{k}" for k in range(pseudolikelihood.TOKENS - pseudolikelihood.RARE))
+    texts = [common] * 12 + [f"{often} w1"] * 9 + [f"{seldom} w1"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    asked = spark.createDataFrame([(k, f"{w} w1") for k, w in enumerate([often, seldom, never, often])] + [(None, "w1")],
+                                  "doc_id long, text string")
+    found = pseudolikelihood.score_documents(asked, pseudolikelihood.train_words(table)).collect()
+    got = {r.document.doc_id: r.log_likelihood for r in found}
+    assert len(found) == 5 and got[0] == pytest.approx(got[3])
+    # Counts 9, 1 and 0, each with 0.5 added.
+    assert got[0] - got[1] == pytest.approx(np.log(9.5 / 1.5)) and got[1] - got[2] == pytest.approx(np.log(1.5 / 0.5))
+
+
 def test_archive_audit(spark, tmp_path):
     pages = spark.createDataFrame([(k, f"http://example.org/{k}", "<p>" + "text " * k) for k in range(300)] + [(None, None, None)],
                                   "page_id long, url string, html string").repartition(2)
