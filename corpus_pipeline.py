@@ -29,18 +29,35 @@ def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
             .withColumn("lang", F.coalesce("lang", "lang_pred")).drop("lang_pred"))
 
 
+def numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a unique number per row as ``doc_id``, ``text``, and the other columns in ``document``.
+
+    Numbers follow the ids; rows that share an id go by a hash of their text, and those without an id
+    come last. The rows are stored, so that a number means the same row wherever it is used.
+    """
+    folder, others = run_dir(spark, "numbered"), [c for c in docs.columns if c != "text"]
+    (docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
+     .select(F.monotonically_increasing_id().alias("doc_id"), "text", F.struct(*others).alias("document"))
+     .write.parquet(folder))
+    return spark.read.parquet(folder)
+
+
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies."""
-    groups = simhash.near_duplicates(docs, shingle=4, distance=4)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """One row of every group of near copies: the one with the smallest id, or any if none has an id."""
+    rows = numbered(spark, docs)
+    groups = simhash.near_duplicates(rows, shingle=4, distance=4)
+    first = groups.where("doc_id = component_id").select("doc_id")
+    return rows.join(first, "doc_id", "left_semi").select("document.*", "text").select(*docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of 13 words that an earlier one has; emptied ones go."""
-    others = [c for c in docs.columns if c not in ("text", "n_chars")]
-    result = passages.remove_repeats(docs, carry=others).where("n_words > n_removed")
-    shorter = result.select("document.*", "text").withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Documents without passages of 13 words that an earlier one has; emptied ones go.
+
+    Every row is a document of its own, also without an id or with one that others have.
+    """
+    result = passages.remove_repeats(numbered(spark, docs), carry=["document"]).where("n_words > n_removed")
+    shorter = (result.select("document.document.*", "text")
+               .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)))
     return shorter.select(*docs.columns)
 
 

@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from casegrid.llm import (bytebpe, languages, packing, passages, pseudolikelihood, quality, search, shards, simhash,
                           warc)
 from casegrid.llm.queries import SPLIT, tokenizer_file
@@ -178,6 +179,20 @@ def test_near_duplicates(docs, texts, empty):
     assert simhash.near_duplicates(empty).count() == 0
 
 
+def test_pipeline_keeps_rows_without_an_id_of_their_own(spark):
+    rng = random.Random(6)
+    prose = lambda n: " ".join(rng.choice(WORDS) + str(rng.randrange(400)) for _ in range(n))
+    a, b, c, d, shared = prose(50), prose(50), prose(50), prose(50), prose(20)
+    table = lambda rows: spark.createDataFrame([(k, t, len(t)) for k, t in rows], "doc_id long, text string, n_chars int")
+    copies = table([(None, a), (None, b), (None, c), (5, c), (5, c), (9, c), (5, d), (None, d)]).repartition(3)
+    kept = corpus_pipeline.one_of_each(spark, copies, "").select("doc_id", "text").collect()
+    assert sorted(map(tuple, kept), key=repr) == sorted([(None, a), (None, b), (5, c), (5, d)], key=repr)
+    repeats = table([(None, f"{a} {shared}"), (None, f"{b} {shared}"), (5, f"{c} {d}"), (5, f"{prose(9)} {d}")])
+    found = corpus_pipeline.without_repeats(spark, repeats, "").collect()
+    assert len(found) == 4 and all(r.n_chars == len(r.text) for r in found)
+    assert sum(shared in r.text for r in found) == sum(d in r.text for r in found) == 1
+
+
 def test_quality(spark, docs, texts):
     rng = random.Random(8)
     line = lambda words, n: " ".join(rng.choice(words) for _ in range(n)) + f" {rng.random()}"
