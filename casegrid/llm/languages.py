@@ -115,8 +115,11 @@ def proportions(likelihood: np.ndarray, document: np.ndarray, allowed: np.ndarra
     return share, total
 
 
-def infer(texts: pa.Array, model: LanguageModel, most: int, penalty: float, rounds: int) -> np.ndarray:
-    """Proportion of each of the model's languages in each text."""
+def infer(texts: pa.Array, model: LanguageModel, penalty: float, rounds: int) -> np.ndarray:
+    """Proportion of each of the model's languages in each text.
+
+    A text gets further languages until the penalty is more than any mixture could still gain.
+    """
     codes, starts = trigrams(texts)
     count = len(texts)
     pieces = np.maximum(-(-np.diff(starts) // STRETCH), 1)
@@ -130,16 +133,23 @@ def infer(texts: pa.Array, model: LanguageModel, most: int, penalty: float, roun
     order = np.argsort(-share, axis=1, kind="stable")
     rank = np.argsort(order, axis=1, kind="stable")
     best, best_value = np.zeros((count, languages)), np.full(count, -np.inf)
-    for size in range(1, min(most, languages) + 1):
-        share, total = proportions(likelihood, document, rank < size, rounds)
-        value = total - penalty * (size - 1) * np.log(pieces + 1)
-        better = value > best_value
+    # No mixture is likelier than the best language of every stretch.
+    ceiling = np.bincount(document, likelihood.max(axis=1), count)
+    for size in range(1, languages + 1):
+        cost = penalty * (size - 1) * np.log(pieces + 1)
+        going = ceiling - cost > best_value
+        if not going.any():
+            break
+        mine = going[document]
+        share, total = proportions(likelihood[mine], document[mine], rank < size, rounds)
+        value = total - cost
+        better = going & (value > best_value)
         best[better], best_value[better] = share[better], value[better]
     return best
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, carry: list[str] | None = None,
-                       most: int = 3, penalty: float = 6.0, rounds: int = 8) -> DataFrame:
+                       penalty: float = 6.0, rounds: int = 8) -> DataFrame:
     """The languages of every document's whole text.
 
     Columns: ``document`` (the carried columns of ``docs``), ``lang_pred`` (the language with the
@@ -159,10 +169,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, carry: list[str] |
                 lettered = np.zeros(len(texts), bool)
             share = np.zeros((len(texts), max(len(known.names), 1)))
             if lettered.any():
-                share[lettered] = infer(texts.filter(pa.array(lettered)), known, most, penalty, rounds)
+                share[lettered] = infer(texts.filter(pa.array(lettered)), known, penalty, rounds)
             names = np.array([*known.names, UNKNOWN], object)
             first = np.where(lettered, share.argmax(axis=1), len(known.names))
-            order = np.argsort(-share, axis=1, kind="stable")[:, :most]
+            order = np.argsort(-share, axis=1, kind="stable")
             found = [[k for k in row if s[k] > 0] for row, s in zip(order, share)]
             return [names[first], np.clip(share.max(axis=1), 0, 1),
                     pa.array([[names[k] for k in f] for f in found], pa.list_(pa.string())),

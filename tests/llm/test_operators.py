@@ -230,6 +230,20 @@ def test_languages(spark, docs):
     assert {r.lang_pred for r in languages.identify_languages(table, none).collect()} == {"und"}
 
 
+def test_a_text_in_all_languages_gets_them_all(spark):
+    rng = random.Random(3)
+    # Five made-up languages with words of equal length.
+    sounds = {"aa": ["kala", "muta"], "bb": ["chro", "stre"], "cc": ["jipo", "fewu"], "dd": ["gozd", "vlhk"], "ee": ["yaqi", "xoub"]}
+    say = lambda lang, n: " ".join(rng.choice(sounds[lang]) + rng.choice(sounds[lang]) for _ in range(n))
+    rows = [(lang, say(lang, 200)) for lang in sounds]
+    rows += [(None, " ".join(say(lang, 300 - 40 * k) for k, lang in enumerate(sounds))), (None, say("dd", 300) + " " + say("bb", 200))]
+    table = spark.createDataFrame(rows, "lang string, text string")
+    found = languages.identify_languages(table, languages.learn_languages(table)).collect()
+    assert sorted(r.languages for r in found if r.document.lang is None) == [list(sounds), ["dd", "bb"]]
+    assert all(r.languages == [r.document.lang] for r in found if r.document.lang)
+    assert all(sum(r.shares) == pytest.approx(1) for r in found)
+
+
 def test_pseudo_likelihood(spark):
     # Made-up text in a fixed order of words; shuffled, the same words are less likely.
     order = [f"w{k}" for k in range(12)]
