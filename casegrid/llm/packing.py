@@ -21,9 +21,6 @@ from pyspark.sql.types import (BinaryType, IntegerType, LongType, StructField, S
 from casegrid.llm.texts import column, slices
 from casegrid.llm.tokens import TextEncoder, id_bytes, with_end
 
-#: Sequences that a task keeps open; beyond it the fullest are closed.
-OPEN = 20_000
-
 
 def token_pieces(docs: DataFrame, tokenizer: str, size: int = 1024, end: int = 2,
                  keeps_spaces: bool = True) -> DataFrame:
@@ -59,7 +56,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = 1024, end: int = 2
 
 
 class Packer:
-    """Places pieces into sequences; sequences stay open from one call to the next."""
+    """Places pieces into sequences; all with room left stay open from one call to the next."""
 
     def __init__(self, limits: Sequence[int], weights: Sequence[float], rule: str):
         self.limits = np.array(limits, np.int64)
@@ -82,12 +79,12 @@ class Packer:
         used, count = self.room.shape[1], self.room.shape[1] + len(rest)
         room, names = np.zeros((3, count), np.int64), np.zeros(count, np.int64)
         room[:, :used], names[:used] = self.room, self.names
-        for k in rest:
+        # The fullest come first; those before ``first`` had too little room from the start.
+        for k, first in zip(rest, np.searchsorted(self.room[0], lengths[rest])):
             need = needs[:, k, None]
-            free = room[:, :used]
-            fitting = np.flatnonzero((free >= need).all(axis=0))
+            fitting = first + np.flatnonzero((room[:, first:used] >= need).all(axis=0))
             if len(fitting):
-                left = free[:, fitting]
+                left = room[:, fitting]
                 value = (self.weights @ -(left * need) if self.rule == "dot"
                          else self.weights @ (left - need) ** 2)
                 best = fitting[value.argmin()]
@@ -98,7 +95,7 @@ class Packer:
             sequence[k], offset[k] = names[best], self.limits[0] - room[0, best]
             room[:, best] -= needs[:, k]
         open_ = np.flatnonzero((room[:, :used] > 0).all(axis=0))
-        open_ = open_[np.argsort(-room[0, open_], kind="stable")][:OPEN]
+        open_ = open_[np.argsort(room[0, open_], kind="stable")]
         self.room, self.names = room[:, open_], names[open_]
         return sequence, offset
 

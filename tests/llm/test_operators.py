@@ -103,6 +103,12 @@ def test_packer_keeps_every_limit(rule):
     assert np.bincount(sequence, lengths ** 2)[shared].max() <= 5000
 
 
+def test_packer_keeps_all_sequences_with_room():
+    packer = packing.Packer((100, 100, 10000), (1, 0.1, 0.1), "norm")
+    packer.place(np.array([95] + [90] * 20_000))
+    assert packer.place(np.array([5]))[1].tolist() == [95]
+
+
 def test_byte_bpe(docs, texts):
     path = tokenizer_file("byte_bpe_50k.tiktoken")
     known = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=bytebpe.read_ranks(path), special_tokens={})
