@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casegrid.llm import bytebpe, languages, packing, passages, pseudolikelihood, quality, search, shards, simhash
+from casegrid.llm import (bytebpe, languages, lexical, licenses, packing, passages, pseudolikelihood, quality,
+                          resampling, search, shards, simhash)
 from casegrid.session import run_dir
 from casegrid.sources.tables import table_path
 
@@ -90,3 +91,19 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = quality.fit_quality(docs, read(spark, tables_dir, "labels"))
     return (quality.judge_quality(docs, model, ["doc_id"])
             .select("document.doc_id", *quality.MEASURES, "base_failed", "kept", "p_good", "p_toxic"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much they look like the benchmark; the others without a rank."""
+    return resampling.resample(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def documents_for_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that share the most telling words with each benchmark item."""
+    return lexical.top_documents(read(spark, tables_dir, "documents"), read(spark, tables_dir, "benchmark"))
+
+
+def named_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that every document names."""
+    return (licenses.scan_licenses(read(spark, tables_dir, "documents"), ["doc_id"])
+            .select("document.doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"))

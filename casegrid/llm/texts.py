@@ -80,6 +80,17 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return flat.filter(full), counts[np.concatenate([[0], ends])]
 
 
+#: Lower case for A-Z; a space for all other ASCII characters but digits. Bytes of other characters stay.
+_TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
+
+
+def split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Like ``split_words`` for search terms: runs of letters, digits and non-ASCII characters, A-Z in lower case."""
+    data, starts = string_bytes(texts)
+    plain = pa.py_buffer(data.tobytes().translate(_TERM_BYTES))
+    return split_words(pa.Array.from_buffers(pa.string(), len(texts), [None, pa.py_buffer(starts.astype(np.int32)), plain]))
+
+
 def encoded(words: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The distinct values of a string array, and each entry's index among them."""
     coded = words.dictionary_encode()
