@@ -6,7 +6,9 @@ texts are cut only where the tokenizer always cuts, so the ids are those of the
 
 from __future__ import annotations
 
+import json
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,10 @@ class ChunkEncoder:
         """The ids of all chunks in order, and their number per chunk."""
         raise NotImplementedError
 
+    def is_slow(self, chunk: str) -> bool:
+        """Chunks that take ``encode_chunks`` longer are kept apart from the others."""
+        return False
+
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.pool, self.starts = np.empty(0, np.int32), np.zeros(1, np.int64)
@@ -69,7 +75,7 @@ class ChunkEncoder:
     def _look_up(self, chunks: list[str]) -> np.ndarray:
         if len(self.known) > self.remembered:
             self._forget()
-        new = [c for c in dict.fromkeys(chunks) if c not in self.known]
+        new = sorted((c for c in dict.fromkeys(chunks) if c not in self.known), key=self.is_slow)
         pieces, sizes = [self.pool], []
         for a in range(0, len(new), 2000):
             part = new[a:a + 2000]
@@ -84,9 +90,36 @@ class ChunkEncoder:
         return np.fromiter(map(self.known.__getitem__, chunks), np.int64, len(chunks))
 
 
+def token_bytes(vocabulary: dict[str, int], word_end: str | None) -> dict[bytes, int]:
+    """The bytes of each token of a byte-level vocabulary, which writes every byte as one printable
+    character. A word's end becomes a space."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    byte = {chr(c): bytes([b]) for c, b in [*zip(shown, shown), *zip(range(256, 512), hidden)]}
+    result = {}
+    for token, number in vocabulary.items():
+        ends = bool(word_end) and token.endswith(word_end)
+        plain = token[:-len(word_end)] if ends else token
+        result[b"".join(map(byte.__getitem__, plain)) + b" " * ends] = number
+    return result
+
+
 class TextEncoder(ChunkEncoder):
-    """Encodes by a file of the ``tokenizers`` library, without special tokens; a text that names
-    a special token is encoded as plain text."""
+    """Encodes by a byte-level BPE file of the ``tokenizers`` library, without special tokens; a text that
+    names a special token is encoded as plain text.
+
+    The ids are those of that library. Most of them come from ``tiktoken``, which merges several times
+    faster: whole texts if the tokenizer keeps spaces, otherwise new words of simple characters. It
+    needs a vocabulary whose ids rise in the order of merging; other files go through the library.
+    """
+
+    #: How a text is split that keeps its spaces, and the words of one that does not.
+    SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-zß-öø-ÿ0-9]+")
+    #: Characters that are split and turned into lower case alike everywhere.
+    SIMPLE = re.compile(r"[!-~À-ÖØ-öø-ÿ\n]*")
+    #: White space of this length is too much for the quick way.
+    GAP = 50_000
 
     def __init__(self, path: str, keeps_spaces: bool, remembered: int = REMEMBERED):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -95,8 +128,43 @@ class TextEncoder(ChunkEncoder):
         super().__init__(keeps_spaces, remembered)
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        self.quick = self._quick(content["model"], {t["content"] for t in content["added_tokens"]})
+
+    def _quick(self, model: dict, special: set[str]):
+        import tiktoken
+
+        end, vocabulary = model.get("end_of_word_suffix"), model["vocab"]
+        merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+        if merged != sorted(merged) or bool(end) == self.keeps_spaces:
+            return None
+        ranks = token_bytes({t: n for t, n in vocabulary.items() if t not in special}, end)
+        return tiktoken.Encoding("file", pat_str=self.SPLIT if self.keeps_spaces else r"\S+ |\n", mergeable_ranks=ranks,
+                                 special_tokens={})
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if not (self.keeps_spaces and self.quick):
+            return super().__call__(texts)
+        ids = [self._whole(t) for t in texts.to_pylist()]
+        return (np.concatenate([np.empty(0, np.int32), *ids]),
+                np.concatenate([[0], np.cumsum([len(i) for i in ids], dtype=np.int64)]))
+
+    def _whole(self, text: str) -> np.ndarray:
+        if len(text) > self.GAP and re.search(rf"\s{{{self.GAP}}}", text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
+        return np.array(self.quick.encode_ordinary(text), np.int32)
+
+    def is_slow(self, chunk: str) -> bool:
+        return not self.SIMPLE.fullmatch(chunk)
 
     def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        text = "\n".join([*chunks, ""])
+        if self.quick and self.SIMPLE.fullmatch(text):
+            # Every word gets a space, which stands for its end; line ends, which no word has, part the chunks.
+            ids = np.array(self.quick.encode_ordinary(self.WORD.sub(r"\g<0> ", text.lower())), np.int32)
+            cuts = np.flatnonzero(ids == self.quick.encode_single_token(b"\n"))
+            return np.delete(ids, cuts), np.diff(cuts, prepend=-1) - 1
         done = self.tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
         return np.array(done.ids, np.int32), np.bincount(np.array(done.word_ids, np.int64), minlength=len(chunks))
 

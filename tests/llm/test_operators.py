@@ -17,6 +17,7 @@ import corpus_pipeline
 from casegrid.llm import (bytebpe, languages, packing, passages, pseudolikelihood, quality, search, shards, simhash,
                           warc)
 from casegrid.llm.queries import SPLIT, tokenizer_file
+from casegrid.llm.tokens import TextEncoder
 from casegrid.llm.wavelet import WaveletMatrix
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -76,6 +77,20 @@ def test_rows_without_an_id(spark, tmp_path):
     assert [r.doc_id for r in got] == [None, None, large]
 
 
+@pytest.mark.parametrize("name, keeps_spaces", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
+def test_quick_ids_are_those_of_the_tokenizer(name, keeps_spaces):
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    tokenizer.encode_special_tokens = True
+    rng = random.Random(2)
+    vocabulary = [t for t, n in tokenizer.get_vocab().items() if n % 7 == 0]
+    odd = ["don't", "I'LL", "x2y", "a\xa0b", "Straße", "ÀÉ", "İΣ", "µ", "e\u0301", "日本", "<|endoftext|>", "\n", "\r\n", "--", "\x00", ""]
+    made = [rng.choice([" ", "", "\t ", "  "]).join(rng.choices(vocabulary + odd * 200, k=50)) for _ in range(400)]
+    made += [" " * 1_100_000 + "x", "", "end ", " "]
+    ids, starts = TextEncoder(tokenizer_file(name), keeps_spaces)(pa.array(made))
+    for text, a, b in zip(made, starts, starts[1:]):
+        assert ids[a:b].tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text[:200]
+
+
 def test_packing(docs, texts, empty):
     tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     tokenizer.encode_special_tokens = True
