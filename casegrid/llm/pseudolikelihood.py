@@ -33,6 +33,7 @@ RARE = 1024
 SMOOTHING = 0.5
 EDGE = TOKENS
 NEIGHBOURS = (-2, -1, 1, 2)
+REACH = 2
 WIDTH = 32
 BATCH = 4096
 #: Words per training step.
@@ -70,7 +71,7 @@ def first_weights() -> np.ndarray:
 
 
 class Reader:
-    """Turns texts into tokens with the hashes of their words, and finds the neighbours of each."""
+    """Turns texts into tokens with the hashes of their words."""
 
     def __init__(self, words: list[str]):
         self.words = pa.array(words, pa.string())
@@ -83,71 +84,68 @@ class Reader:
         known = pc.fill_null(frequent, -1).to_numpy(zero_copy_only=False)
         return np.where(known >= 0, known, rare)[codes], hashes[codes], starts
 
-    @staticmethod
-    def neighbours(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        around = np.full((len(tokens), len(NEIGHBOURS)), EDGE)
-        begins, ends = np.repeat(starts[:-1], np.diff(starts)), np.repeat(starts[1:], np.diff(starts))
-        for k, step in enumerate(NEIGHBOURS):
-            at = np.arange(len(tokens)) + step
-            inside = (at >= begins) & (at < ends)
-            around[inside, k] = tokens[at[inside]]
-        return around
 
-
-def rare_words(tokens: np.ndarray, hashes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which words are rare, and for each text a hash of its rare words in any order."""
-    rare = tokens >= TOKENS - RARE
-    return rare, sums(np.where(rare, hashes, np.uint64(0)), starts).view(np.int64)
+def with_edges(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The tokens with edges around each text, so that every neighbour stands at a fixed distance."""
+    place = np.arange(len(tokens)) + REACH * (1 + np.repeat(np.arange(len(starts) - 1), np.diff(starts)))
+    line = np.full(len(tokens) + REACH * len(starts), EDGE)
+    line[place] = tokens
+    return line
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(x - x.max(axis=1, keepdims=True))
-    return x / x.sum(axis=1, keepdims=True)
+    x = np.exp(np.clip(x, -60, 60))  # the range of 32-bit numbers
+    return x / (x @ np.ones((x.shape[1], 1), x.dtype))
 
 
-def forward(w: dict[str, np.ndarray], tokens: np.ndarray, around: np.ndarray) -> tuple:
-    context = w["embed"][around]
-    hidden = np.tanh((context * w["place"]).sum(axis=1) + w["bias"])
+def forward(w: dict[str, np.ndarray], line: np.ndarray, a: int, b: int) -> tuple:
+    """Looks at the words at ``a`` to ``b`` of a line with edges. Edges there are not predicted."""
+    near = w["embed"][line[a - REACH:b + REACH]]
+    hidden = sum(near[REACH + step:REACH + step + b - a] * w["place"][k] for k, step in enumerate(NEIGHBOURS))
+    at = np.flatnonzero(line[a:b] != EDGE)
+    tokens, hidden = line[a:b][at], np.tanh(hidden[at] + w["bias"])
     classes = _softmax(hidden @ w["to_class"] + w["class_bias"])
     inner = np.tanh(hidden + w["class_embed"][tokens // SIDE])
     members = _softmax(inner @ w["to_member"] + w["member_bias"])
-    return context, hidden, classes, inner, members
-
-
-def log_probabilities(w: dict[str, np.ndarray], tokens: np.ndarray, around: np.ndarray) -> np.ndarray:
-    """Log-probability of every token given its neighbours."""
-    result = np.empty(len(tokens))
-    for a in range(0, len(tokens), BATCH):
-        t = tokens[a:a + BATCH]
-        _, _, classes, _, members = forward(w, t, around[a:a + BATCH])
-        row = np.arange(len(t))
-        result[a:a + BATCH] = np.log(classes[row, t // SIDE] + 1e-12) + np.log(members[row, t % SIDE] + 1e-12)
-    return result
-
-
-def _add_rows(target: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    order = np.argsort(rows, kind="stable")
-    cuts = np.concatenate([[0], np.flatnonzero(np.diff(rows[order])) + 1])
-    target[rows[order][cuts]] += np.add.reduceat(values[order], cuts, axis=0)
-
-
-def gradients(w: dict[str, np.ndarray], tokens: np.ndarray, around: np.ndarray) -> dict[str, np.ndarray]:
-    """Of the mean negative log-probability."""
-    context, hidden, classes, inner, members = forward(w, tokens, around)
-    row, count = np.arange(len(tokens)), np.float32(len(tokens))
-    classes[row, tokens // SIDE] -= 1
+    return near, at, tokens, hidden, classes, inner, members
+
+
+def log_probabilities(w: dict[str, np.ndarray], line: np.ndarray) -> np.ndarray:
+    """Log-probability of every token of a line with edges, given its neighbours."""
+    result = [np.empty(0)]
+    for a in range(REACH, len(line) - REACH, BATCH):
+        _, _, tokens, _, classes, _, members = forward(w, line, a, min(a + BATCH, len(line) - REACH))
+        row = np.arange(len(tokens))
+        result.append(np.log(classes[row, tokens // SIDE] + 1e-12) + np.log(members[row, tokens % SIDE] + 1e-12))
+    return np.concatenate(result)
+
+
+def gradients(w: dict[str, np.ndarray], line: np.ndarray, a: int, b: int) -> dict[str, tuple]:
+    """Of the mean negative log-probability: for each weight the rows that it changes, and by how much."""
+    near, at, tokens, hidden, classes, inner, members = forward(w, line, a, b)
+    if not len(at):
+        return {}
+    row, group = np.arange(len(at)), np.zeros((len(at), SIDE), np.float32)
+    group[row, tokens // SIDE] = 1
+    classes = classes - group
     members[row, tokens % SIDE] -= 1
-    classes, members = classes / count, members / count
+    classes, members = classes / np.float32(len(at)), members / np.float32(len(at))
     at_inner = (members @ w["to_member"].T) * (1 - inner ** 2)
-    at_hidden = (classes @ w["to_class"].T + at_inner) * (1 - hidden ** 2)
-    g = {name: np.zeros(shape, np.float32) for name, shape in SHAPES.items()}
-    g["to_class"], g["class_bias"] = hidden.T @ classes, classes.sum(axis=0)
-    g["to_member"], g["member_bias"] = inner.T @ members, members.sum(axis=0)
-    g["bias"] = at_hidden.sum(axis=0)
-    g["place"] = np.einsum("nh,nkh->kh", at_hidden, context)
-    _add_rows(g["class_embed"], tokens // SIDE, at_inner)
-    _add_rows(g["embed"], around.ravel(), (at_hidden[:, None, :] * w["place"]).reshape(-1, WIDTH))
-    return g
+    at_hidden = np.zeros((b - a, WIDTH), np.float32)
+    at_hidden[at] = (classes @ w["to_class"].T + at_inner) * (1 - hidden ** 2)
+    at_near, at_place = np.zeros_like(near), np.empty_like(w["place"])
+    for k, step in enumerate(NEIGHBOURS):
+        there = slice(REACH + step, REACH + step + b - a)
+        at_near[there] += at_hidden * w["place"][k]
+        at_place[k] = np.einsum("nh,nh->h", at_hidden, near[there])
+    around = line[a - REACH:b + REACH]
+    order = np.argsort(around, kind="stable")
+    cuts = np.flatnonzero(np.diff(around[order], prepend=-1))
+    every, one = slice(None), np.ones(b - a, np.float32)
+    return {"embed": (around[order][cuts], np.add.reduceat(at_near[order], cuts, axis=0)), "place": (every, at_place),
+            "bias": (every, one @ at_hidden), "class_embed": (every, group.T @ at_inner),
+            "to_class": (every, hidden.T @ classes), "class_bias": (every, one[at] @ classes),
+            "to_member": (every, inner.T @ members), "member_bias": (every, one[at] @ members)}
 
 
 class Trainer:
@@ -157,12 +155,12 @@ class Trainer:
         self.flat, self.rate, self.seen = flat.copy(), rate, 0
         self.weights, self.squares = unpack(self.flat), {n: np.full(s, 1e-6, np.float32) for n, s in SHAPES.items()}
 
-    def learn(self, tokens: np.ndarray, around: np.ndarray) -> None:
-        for a in range(0, len(tokens), STEP):
-            for name, g in gradients(self.weights, tokens[a:a + STEP], around[a:a + STEP]).items():
-                self.squares[name] += g ** 2
-                self.weights[name] -= self.rate * g / np.sqrt(self.squares[name])
-        self.seen += len(tokens)
+    def learn(self, line: np.ndarray) -> None:
+        for a in range(REACH, len(line) - REACH, STEP):
+            for name, (rows, g) in gradients(self.weights, line, a, min(a + STEP, len(line) - REACH)).items():
+                self.squares[name][rows] += g ** 2
+                self.weights[name][rows] -= self.rate * g / np.sqrt(self.squares[name][rows])
+        self.seen += int((line != EDGE).sum())
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -206,7 +204,7 @@ def train_words(docs: DataFrame, rate: float = 0.05) -> WordModel:
         for batch in batches:
             for part in slices(batch, at=0):
                 tokens, _, starts = read(pc.fill_null(part.column(0), ""))
-                trainer.learn(tokens, read.neighbours(tokens, starts))
+                trainer.learn(with_edges(tokens, starts))
         if trainer.seen:
             yield pa.RecordBatch.from_arrays(
                 [pa.array([trainer.seen]), pa.array([trainer.flat], pa.list_(pa.float32()))], names=["seen", "weights"])
@@ -226,9 +224,11 @@ def score_documents(docs: DataFrame, model: WordModel, carry: list[str] | None =
     Columns: ``document`` (the carried columns of ``docs``), ``n_words``, ``log_likelihood`` (the
     sum over all words) and ``per_word`` (its mean; null without words). A null or empty text has
     no words and the sum 0. A rare word has the probability of its group times its smoothed share
-    of the group's words; one that the model has never seen has the smallest share.
+    of the group's words; one that the model has never seen has the smallest share. Repeated rows each
+    get their result. Texts are read once: their rare words are stored with the scores, to be looked up.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.words, model.weights, np.log(SMOOTHING / model.groups)))
+    spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "scored")
+    shared = spark.sparkContext.broadcast((model.words, model.weights, np.log(SMOOTHING / model.groups)))
 
     def start():
         words, weights, unseen = shared.value
@@ -236,27 +236,20 @@ def score_documents(docs: DataFrame, model: WordModel, carry: list[str] | None =
 
         def work(texts):
             tokens, hashes, starts = read(texts)
-            each = log_probabilities(weights, tokens, read.neighbours(tokens, starts))
-            rare, key = rare_words(tokens, hashes, starts)
+            each = log_probabilities(weights, with_edges(tokens, starts))
+            rare = tokens >= TOKENS - RARE
             each[rare] += unseen[tokens[rare] - (TOKENS - RARE)]
-            return [np.diff(starts), sums(each, starts), key, sums(rare, starts)]
+            cuts = np.concatenate([[0], np.cumsum(rare)])[starts]
+            return [np.diff(starts), sums(each, starts),
+                    pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(hashes[rare].view(np.int64)))]
         return work
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        read = Reader(shared.value[0])
-        for batch in batches:
-            for part in slices(batch, at=0):
-                tokens, hashes, starts = read(pc.fill_null(part.column(0), ""))
-                rare, key = rare_words(tokens, hashes, starts)
-                yield pa.RecordBatch.from_arrays([pa.array(np.repeat(key, np.diff(starts))[rare]),
-                                                  pa.array(hashes[rare].view(np.int64))], names=["rare", "word"])
-
-    scored = map_texts(docs, start, [StructField("n_words", LongType()), StructField("sum", DoubleType()),
-                                     StructField("rare", LongType()), StructField("n_rare", LongType())], carry)
-    # Texts with the same rare words share a key and also the mean, so copies do not disturb it.
-    seen = (docs.select(column("text").cast("string").alias("text")).mapInArrow(run, "rare long, word long")
-            .join(model.rare.hint("shuffle_hash"), "word", "left").groupBy("rare")
-            .agg(F.avg(F.log1p(F.coalesce("n", F.lit(0)) / SMOOTHING)).alias("gain")))
-    total = F.col("sum") + F.when(F.col("n_rare") > 0, F.col("n_rare") * F.col("gain")).otherwise(0.0)
-    return (scored.join(seen, "rare", "left").select("document", "n_words", total.alias("log_likelihood"))
+    fields = [StructField("n_words", LongType()), StructField("sum", DoubleType()), StructField("rare", ArrayType(LongType()))]
+    (map_texts(docs, start, fields, carry).withColumn("row", F.monotonically_increasing_id()).write.parquet(folder))
+    scored = spark.read.parquet(folder)
+    seen = (scored.select("row", F.explode("rare").alias("word")).join(model.rare.hint("shuffle_hash"), "word")
+            .groupBy("row").agg(F.sum(F.log1p(F.col("n") / SMOOTHING)).alias("gain")))
+    total = F.col("sum") + F.coalesce("gain", F.lit(0.0))
+    return (scored.select("row", "document", "n_words", "sum").join(seen, "row", "left")
+            .select("document", "n_words", total.alias("log_likelihood"))
             .withColumn("per_word", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words"))))

@@ -293,6 +293,36 @@ def test_rare_words_keep_their_own_counts(spark):
     assert got[0] - got[1] == pytest.approx(np.log(9.5 / 1.5)) and got[1] - got[2] == pytest.approx(np.log(1.5 / 0.5))
 
 
+def test_word_scores_against_a_plain_version(spark):
+    """Made-up texts, scored word by word without batches."""
+    rng = random.Random(6)
+    texts = [None, "", "alone", *(" ".join(rng.choices(WORDS, k=rng.randrange(1, 60))) for _ in range(60))]
+    table = spark.createDataFrame([(k, t, 1) for k, t in enumerate(texts + texts)], "doc_id long, text string, n_words int")
+    model = pseudolikelihood.train_words(table)
+    w, number = model.weights, {word: k for k, word in enumerate(model.words)}
+
+    def softmax(x):
+        return np.exp(x) / np.exp(x).sum()
+
+    def plain(text):
+        tokens, total = [number[word] for word in (text or "").split()], 0.0
+        for at, token in enumerate(tokens):
+            near = [tokens[at + s] if 0 <= at + s < len(tokens) else pseudolikelihood.EDGE for s in pseudolikelihood.NEIGHBOURS]
+            hidden = np.tanh(sum(w["embed"][t] * w["place"][k] for k, t in enumerate(near)) + w["bias"])
+            group, member = divmod(token, pseudolikelihood.SIDE)
+            inner = np.tanh(hidden + w["class_embed"][group])
+            total += np.log(softmax(hidden @ w["to_class"] + w["class_bias"])[group])
+            total += np.log(softmax(inner @ w["to_member"] + w["member_bias"])[member])
+        return total
+
+    found = pseudolikelihood.score_documents(table, model).collect()
+    assert len(found) == 2 * len(texts)
+    for r in found:
+        assert r.log_likelihood == pytest.approx(plain(r.document.text), rel=1e-4, abs=1e-6)
+        assert r.n_words == len((r.document.text or "").split())
+    assert pseudolikelihood.score_documents(table.where("false"), model).count() == 0
+
+
 def test_archive_audit(spark, tmp_path):
     pages = spark.createDataFrame([(k, f"http://example.org/{k}", "<p>" + "text " * k) for k in range(300)] + [(None, None, None)],
                                   "page_id long, url string, html string").repartition(2)
