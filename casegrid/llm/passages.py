@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
@@ -40,8 +40,6 @@ WORD_MASK = np.uint64((1 << 8 * WORD_BYTES) - 1)
 #: Stretches that a task remembers to have sent.
 REMEMBERED = 2_000_000
 ODD = np.uint64(0xD6E8FEB86659FD93)
-#: Places in a text are below this; above it stands the text's checksum, as rows may share an id.
-PLACES = 1 << 37
 #: Stands for a null id, which counts as larger than any other.
 NO_ID = (1 << 63) - 1
 
@@ -52,10 +50,11 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_strings(distinct)[codes], starts
 
 
-def checksums(texts: pa.Array) -> np.ndarray:
-    """A multiple of ``PLACES`` for each text, to tell the texts of one id apart."""
-    data, ends = string_bytes(texts)
-    return np.array([zlib.crc32(data[a:b]) >> 7 for a, b in zip(ends, ends[1:])], np.int64) * PLACES
+def numbered_texts(docs: DataFrame, *more: Column) -> DataFrame:
+    """``doc_id``, where a null counts as larger than any other, ``text``, and ``row``: a hash of both. Rows that
+    share an id are told apart by it, and very many of them do not land in one task."""
+    plain = docs.select(F.coalesce(column("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), column("text").alias("text"), *more)
+    return plain.withColumn("row", F.xxhash64("doc_id", "text"))
 
 
 def stretches(hashes: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -150,29 +149,30 @@ class PassageIndex:
 
 
 def _packed(docs: DataFrame, carry: list[str]) -> DataFrame:
-    """``doc_id`` and ``row``: the carried columns and the compressed text.
+    """``row``, ``doc_id`` and ``content``: the carried columns and the compressed text.
 
     Texts are dealt by document twice, and each time whole rows are read, so Spark shuffles them
     once and uses that shuffle again. Compressed they take half the room there.
     """
-    plain = docs.select(F.coalesce(column("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"),
-                        F.struct(*[column(c) for c in carry]).alias("document"), column("text").alias("text"))
+    plain = numbered_texts(docs, F.struct(*[column(c) for c in carry]).alias("document")).select(
+        "row", "doc_id", "document", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, at=2):
-                small = pa.array([zlib.compress(t.as_py().encode(), 6) if t.is_valid else None for t in part.column(2)],
+            for part in slices(batch, at=3):
+                small = pa.array([zlib.compress(t.as_py().encode(), 6) if t.is_valid else None for t in part.column(3)],
                                  pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.StructArray.from_arrays([part.column(1), small], ["document", "text"])],
-                    names=["doc_id", "row"])
+                    [part.column(0), part.column(1), pa.StructArray.from_arrays([part.column(2), small], ["document", "text"])],
+                    names=["row", "doc_id", "content"])
 
-    row = StructType([plain.schema["document"], StructField("text", BinaryType())])
-    return plain.mapInArrow(run, StructType([StructField("doc_id", LongType(), False), StructField("row", row)]))
+    content = StructType([plain.schema["document"], StructField("text", BinaryType())])
+    return plain.mapInArrow(run, StructType([StructField("row", LongType(), False), StructField("doc_id", LongType(), False),
+                                             StructField("content", content)]))
 
 
-def _texts(rows: pa.StructArray) -> pa.Array:
-    return pa.array([zlib.decompress(t).decode() if t else "" for t in rows.field("text").to_pylist()], pa.string())
+def _texts(contents: pa.StructArray) -> pa.Array:
+    return pa.array([zlib.decompress(t).decode() if t else "" for t in contents.field("text").to_pylist()], pa.string())
 
 
 def _parts(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
@@ -180,7 +180,7 @@ def _parts(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
 
 
 def _shared_stretches(docs: DataFrame, window: int) -> DataFrame:
-    """Per document the stretches whose anchor the corpus has more than once."""
+    """Per ``row`` of ``docs`` (with ``text``) the stretches whose anchor the corpus has more than once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
@@ -188,42 +188,40 @@ def _shared_stretches(docs: DataFrame, window: int) -> DataFrame:
                 hashes, starts = word_hashes(texts)
                 anchors, first, count = stretches(hashes, starts, window)
                 owner = np.searchsorted(starts, first, side="right") - 1
-                place = checksums(texts)[owner] + (first - starts[owner]) * (STRETCH + 1) + count
+                place = (first - starts[owner]) * (STRETCH + 1) + count
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchors), part.column(0).take(pa.array(owner)), pa.array(place)],
-                    names=["anchor", "doc_id", "place"])
+                    names=["anchor", "row", "place"])
 
-    found = docs.mapInArrow(run, "anchor long, doc_id long, place long")
+    found = docs.select("row", "text").mapInArrow(run, "anchor long, row long, place long")
     often = found.groupBy("anchor").count().where("count > 1")
     return (found.join(often, "anchor")
-            .select("doc_id", F.when(F.col("count") > COMMON, -F.col("place")).otherwise(F.col("place")).alias("place"))
-            .groupBy("doc_id").agg(F.collect_set("place").alias("places")))
+            .select("row", F.when(F.col("count") > COMMON, -F.col("place")).otherwise(F.col("place")).alias("place"))
+            .groupBy("row").agg(F.collect_set("place").alias("places")))
 
 
 def _cut(docs: DataFrame, window: int, once: bool) -> DataFrame:
-    """The shared stretches of ``docs`` (``doc_id``, ``row`` and ``places``); ``key`` deals them to shards.
+    """The shared stretches of ``docs`` (``row``, ``doc_id``, ``content``, ``places``); ``key`` deals them to shards.
 
     A stretch with a common anchor (a negative place) is cut into its single windows. With
     ``once`` the result has the stretches' ``words``, and a task gives equal stretches only for the
     first document; ``docs`` is sorted by id. Otherwise it has every stretch's ``id`` and ``start``,
-    the first word with the text's checksum.
+    its first word. Places outside a text, from another one with its hash, are left out.
     """
     kinds = {"key": "long", "words": "binary", "doc_id": "long"} if once else dict.fromkeys(
-        ["key", "id", "doc_id", "start"], "long")
+        ["key", "id", "row", "doc_id", "start"], "long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.empty(0, np.int64)
         for batch in batches:
             for part in _parts(batch):
-                texts = _texts(part.column(1))
-                hashes, starts = word_hashes(texts)
-                lists, own = part.column(2), checksums(texts)
+                hashes, starts = word_hashes(_texts(part.column(2)))
+                lists = part.column(3)
                 owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
                 place = lists.flatten().to_numpy(zero_copy_only=False)
-                here = np.abs(place) - own[owner]
-                mine = (here >= 0) & (here < PLACES)
-                owner, place = owner[mine], place[mine]
-                first, count = np.divmod(here[mine], STRETCH + 1)
+                first, count = np.divmod(np.abs(place), STRETCH + 1)
+                inside = starts[owner] + first + count + window - 1 <= starts[owner + 1]
+                owner, place, first, count = owner[inside], place[inside], first[inside], count[inside]
                 pieces = np.where(place < 0, count, 1)
                 step = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
                 owner, first = np.repeat(owner, pieces), np.repeat(first, pieces) + step
@@ -236,7 +234,7 @@ def _cut(docs: DataFrame, window: int, once: bool) -> DataFrame:
                 total = np.concatenate([[0], np.cumsum(size)])
                 words = hashes[np.arange(total[-1]) + np.repeat(begin - total[:-1], size)]
                 ids = stretch_ids(words, total, key)
-                found = {"key": pa.array(key), "doc_id": part.column(0).take(pa.array(owner))}
+                found = {"key": pa.array(key), "doc_id": part.column(1).take(pa.array(owner))}
                 if once:
                     packed = np.ascontiguousarray(words.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES])
                     found["words"] = pa.Array.from_buffers(pa.binary(), len(size), [
@@ -246,7 +244,7 @@ def _cut(docs: DataFrame, window: int, once: bool) -> DataFrame:
                     seen = np.concatenate([seen if len(seen) < REMEMBERED else seen[:0], ids[new]])
                     found = {name: values.take(pa.array(new)) for name, values in found.items()}
                 else:
-                    found |= {"id": pa.array(ids), "start": pa.array(own[owner] + first)}
+                    found |= {"id": pa.array(ids), "row": part.column(0).take(pa.array(owner)), "start": pa.array(first)}
                 yield pa.RecordBatch.from_arrays([found[name] for name in kinds], names=list(kinds))
 
     return docs.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in kinds.items()))
@@ -302,11 +300,10 @@ def _remove(texts: pa.Array, lists: pa.ListArray, window: int) -> tuple[pa.Array
     starts = np.searchsorted(heads, ends)
     owner = np.repeat(np.arange(len(lists)), pc.fill_null(lists.value_lengths(), 0).to_numpy(zero_copy_only=False))
     found = lists.flatten()
-    here = found.field("start").to_numpy(zero_copy_only=False) - checksums(texts)[owner]
-    mine = (here >= 0) & (here < PLACES)
-    steps = found.field("steps").to_numpy(zero_copy_only=False)[mine]
+    first, steps = (found.field(name).to_numpy(zero_copy_only=False) for name in ("start", "steps"))
     stretch, step = np.nonzero(steps[:, None] >> np.arange(STRETCH) & 1)
-    begin = (starts[owner[mine]] + here[mine])[stretch] + step
+    begin = (starts[owner] + first)[stretch] + step
+    begin = begin[begin + window <= starts[owner + 1][stretch]]
     change = np.zeros(len(heads) + 1, np.int64)
     np.add.at(change, begin, 1)
     np.add.at(change, begin + window, -1)
@@ -330,19 +327,19 @@ def remove_repeats(docs: DataFrame, window: int = 13, carry: list[str] | None =
     does not matter. Columns: ``document`` (the carried columns of ``docs``), ``text`` (with the
     white space of the input between kept words), ``n_words`` and ``n_removed``. A null or empty
     text has no words and comes back empty; repeats within one document stay. Rows without an id
-    count as one document after all others.
+    count as one document after all others. Repeated rows each get the same result.
     """
     packed = _packed(docs, docs.columns if carry is None else carry)
-    narrow = docs.select(F.coalesce(column("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), column("text").alias("text"))
-    shared = packed.join(_shared_stretches(narrow, window), "doc_id").select("doc_id", "row", "places")
+    shared = (packed.join(_shared_stretches(numbered_texts(docs), window), "row")
+              .select("row", "doc_id", "content", "places"))
     owners = _first_owners(_cut(shared.sortWithinPartitions("doc_id"), window, once=True), window)
     earlier = F.transform("owners", lambda owner, step: F.when(
         owner < F.col("doc_id"), F.call_function("shiftleft", F.lit(1).cast("long"), step)).otherwise(F.lit(0).cast("long")))
     gone = (_cut(shared, window, once=False).join(owners, ["key", "id"])
-            .select("doc_id", "start", F.aggregate(earlier, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b)).alias("steps"))
-            .where("steps != 0").groupBy("doc_id").agg(F.collect_set(F.struct("start", "steps")).alias("windows")))
-    joined = packed.join(gone, "doc_id", "left").select("row", "windows")
-    schema = StructType([joined.schema["row"].dataType["document"], StructField("text", StringType()),
+            .select("row", "doc_id", "start", F.aggregate(earlier, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b)).alias("steps"))
+            .where("steps != 0").groupBy("row", "doc_id").agg(F.collect_set(F.struct("start", "steps")).alias("windows")))
+    joined = packed.join(gone, ["row", "doc_id"], "left").select("content", "windows")
+    schema = StructType([joined.schema["content"].dataType["document"], StructField("text", StringType()),
                          StructField("n_words", LongType()), StructField("n_removed", LongType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

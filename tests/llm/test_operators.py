@@ -180,6 +180,24 @@ def test_passages_of_rows_that_share_an_id(spark):
     assert got == [(1, 40, 0), (7, 0, 0), (7, 1, 0), (7, 41, 40), (7, 540, 40), (99, 2, 0), (99, 40, 40), (99, 340, 40)]
 
 
+def test_passages_of_texts_with_equal_hashes(spark, monkeypatch):
+    """All rows get one hash, as two may by chance: places of a long text then also go to a short one."""
+    rows = [(None, " ".join(f"w{k % 700}" for k in range(900))), (9, "w1 w2"), (3, " ".join(f"w{k}" for k in range(20, 60))),
+            (4, " ".join(f"w{k}" for k in range(30, 50)))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    wanted = sorted(map(str, passages.remove_repeats(table).collect()))
+    monkeypatch.setattr(passages.F, "xxhash64", lambda *columns: F.lit(5).cast("long"))
+    assert sorted(map(str, passages.remove_repeats(table).collect())) == wanted
+
+
+def test_passages_of_many_rows_without_an_id(spark):
+    many = spark.range(20_000).select(F.lit(None).cast("long").alias("doc_id"), F.concat_ws(" ", F.transform(
+        F.sequence(F.lit(0), F.lit(13)), lambda k: F.concat(F.lit("v"), (k + F.col("id") % 9000).cast("string")))).alias("text"))
+    first = spark.createDataFrame([(1, " ".join(f"v{k}" for k in range(13)))], "doc_id long, text string")
+    got = passages.remove_repeats(many.unionAll(first)).groupBy("n_words", "n_removed").count().collect()
+    assert {tuple(r) for r in got} == {(13, 0, 1), (14, 13, 3), (14, 0, 19_997)}
+
+
 def simhash_of(text):
     words = WORD.findall("".join(c.lower() if "A" <= c <= "Z" else c for c in text))
     shingles = [" ".join(words[k:k + 4]) for k in range(max(len(words) - 3, min(len(words), 1)))]
