@@ -337,8 +337,9 @@ def remove_repeats(docs: DataFrame, window: int = 13, carry: list[str] | None =
         owner < F.col("doc_id"), F.call_function("shiftleft", F.lit(1).cast("long"), step)).otherwise(F.lit(0).cast("long")))
     gone = (_cut(shared, window, once=False).join(owners, ["key", "id"])
             .select("row", "doc_id", "start", F.aggregate(earlier, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b)).alias("steps"))
-            .where("steps != 0").groupBy("row", "doc_id").agg(F.collect_set(F.struct("start", "steps")).alias("windows")))
-    joined = packed.join(gone, ["row", "doc_id"], "left").select("content", "windows")
+            .where("steps != 0").groupBy("row").agg(F.collect_set(F.struct("start", "steps", "doc_id")).alias("windows")))
+    own = F.filter("windows", lambda w: w["doc_id"] == F.col("doc_id"))
+    joined = packed.join(gone, "row", "left").select("content", own.alias("windows"))
     schema = StructType([joined.schema["content"].dataType["document"], StructField("text", StringType()),
                          StructField("n_words", LongType()), StructField("n_removed", LongType())])
 

@@ -38,6 +38,8 @@ WIDTH = 32
 BATCH = 4096
 #: Words per training step.
 STEP = 1024
+#: Rows multiplied at once.
+BLOCK = 64
 
 SHAPES = {"embed": (TOKENS + 1, WIDTH), "place": (len(NEIGHBOURS), WIDTH), "bias": (WIDTH,),
           "to_class": (WIDTH, SIDE), "class_bias": (SIDE,), "class_embed": (SIDE, WIDTH),
@@ -93,9 +95,25 @@ def with_edges(tokens: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return line
 
 
+def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a @ b`` for long ``a``. Its blocks are too small for the linear algebra library to start threads, which
+    would only wait for each other, as tasks already share the cores."""
+    whole, result = len(a) // BLOCK * BLOCK, np.empty((len(a), b.shape[1]), np.float32)
+    np.matmul(a[:whole].reshape(-1, BLOCK, a.shape[1]), b, out=result[:whole].reshape(-1, BLOCK, b.shape[1]))
+    result[whole:] = a[whole:] @ b
+    return result
+
+
+def cross(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``a.T @ b`` for long ``a`` and ``b``, in the same blocks."""
+    whole = len(a) // BLOCK * BLOCK
+    blocks = a[:whole].reshape(-1, BLOCK, a.shape[1]).transpose(0, 2, 1) @ b[:whole].reshape(-1, BLOCK, b.shape[1])
+    return blocks.sum(axis=0) + a[whole:].T @ b[whole:]
+
+
 def _softmax(x: np.ndarray) -> np.ndarray:
     x = np.exp(np.clip(x, -60, 60))  # the range of 32-bit numbers
-    return x / (x @ np.ones((x.shape[1], 1), x.dtype))
+    return x / x.sum(axis=1, keepdims=True)
 
 
 def forward(w: dict[str, np.ndarray], line: np.ndarray, a: int, b: int) -> tuple:
@@ -104,9 +122,9 @@ def forward(w: dict[str, np.ndarray], line: np.ndarray, a: int, b: int) -> tuple
     hidden = sum(near[REACH + step:REACH + step + b - a] * w["place"][k] for k, step in enumerate(NEIGHBOURS))
     at = np.flatnonzero(line[a:b] != EDGE)
     tokens, hidden = line[a:b][at], np.tanh(hidden[at] + w["bias"])
-    classes = _softmax(hidden @ w["to_class"] + w["class_bias"])
+    classes = _softmax(product(hidden, w["to_class"]) + w["class_bias"])
     inner = np.tanh(hidden + w["class_embed"][tokens // SIDE])
-    members = _softmax(inner @ w["to_member"] + w["member_bias"])
+    members = _softmax(product(inner, w["to_member"]) + w["member_bias"])
     return near, at, tokens, hidden, classes, inner, members
 
 
@@ -130,9 +148,9 @@ def gradients(w: dict[str, np.ndarray], line: np.ndarray, a: int, b: int) -> dic
     classes = classes - group
     members[row, tokens % SIDE] -= 1
     classes, members = classes / np.float32(len(at)), members / np.float32(len(at))
-    at_inner = (members @ w["to_member"].T) * (1 - inner ** 2)
+    at_inner = product(members, w["to_member"].T) * (1 - inner ** 2)
     at_hidden = np.zeros((b - a, WIDTH), np.float32)
-    at_hidden[at] = (classes @ w["to_class"].T + at_inner) * (1 - hidden ** 2)
+    at_hidden[at] = (product(classes, w["to_class"].T) + at_inner) * (1 - hidden ** 2)
     at_near, at_place = np.zeros_like(near), np.empty_like(w["place"])
     for k, step in enumerate(NEIGHBOURS):
         there = slice(REACH + step, REACH + step + b - a)
@@ -143,9 +161,9 @@ def gradients(w: dict[str, np.ndarray], line: np.ndarray, a: int, b: int) -> dic
     cuts = np.flatnonzero(np.diff(around[order], prepend=-1))
     every, one = slice(None), np.ones(b - a, np.float32)
     return {"embed": (around[order][cuts], np.add.reduceat(at_near[order], cuts, axis=0)), "place": (every, at_place),
-            "bias": (every, one @ at_hidden), "class_embed": (every, group.T @ at_inner),
-            "to_class": (every, hidden.T @ classes), "class_bias": (every, one[at] @ classes),
-            "to_member": (every, inner.T @ members), "member_bias": (every, one[at] @ members)}
+            "bias": (every, one @ at_hidden), "class_embed": (every, cross(group, at_inner)),
+            "to_class": (every, cross(hidden, classes)), "class_bias": (every, one[at] @ classes),
+            "to_member": (every, cross(inner, members)), "member_bias": (every, one[at] @ members)}
 
 
 class Trainer:

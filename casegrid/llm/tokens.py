@@ -9,6 +9,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,9 @@ class ChunkEncoder:
     otherwise it drops white space. ``encode_chunks`` says what the tokenizer makes of new chunks.
     """
 
+    #: Searches a chunk for characters that take ``encode_chunks`` longer; such chunks are kept apart.
+    odd: Callable[[str], object] | None = None
+
     def __init__(self, keeps_spaces: bool, remembered: int = REMEMBERED):
         self.keeps_spaces = keeps_spaces
         self.remembered = remembered
@@ -35,10 +39,6 @@ class ChunkEncoder:
         """The ids of all chunks in order, and their number per chunk."""
         raise NotImplementedError
 
-    def is_slow(self, chunk: str) -> bool:
-        """Chunks that take ``encode_chunks`` longer are kept apart from the others."""
-        return False
-
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
         self.pool, self.starts = np.empty(0, np.int32), np.zeros(1, np.int64)
@@ -75,7 +75,10 @@ class ChunkEncoder:
     def _look_up(self, chunks: list[str]) -> np.ndarray:
         if len(self.known) > self.remembered:
             self._forget()
-        new = sorted((c for c in dict.fromkeys(chunks) if c not in self.known), key=self.is_slow)
+        new = [c for c in dict.fromkeys(chunks) if c not in self.known]
+        if self.odd:
+            found = list(map(self.odd, new))
+            new = [c for c, odd in zip(new, found) if not odd] + [c for c, odd in zip(new, found) if odd]
         pieces, sizes = [self.pool], []
         for a in range(0, len(new), 2000):
             part = new[a:a + 2000]
@@ -83,8 +86,7 @@ class ChunkEncoder:
             pieces.append(ids)
             sizes.append(counts)
         if new:
-            for k, chunk in enumerate(new, len(self.known)):
-                self.known[chunk] = k
+            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             self.pool = np.concatenate(pieces)
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes))])
         return np.fromiter(map(self.known.__getitem__, chunks), np.int64, len(chunks))
@@ -116,8 +118,8 @@ class TextEncoder(ChunkEncoder):
     #: How a text is split that keeps its spaces, and the words of one that does not.
     SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
     WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^\sa-zß-öø-ÿ0-9]+")
-    #: Characters that are split and turned into lower case alike everywhere.
-    SIMPLE = re.compile(r"[!-~À-ÖØ-öø-ÿ\n]*")
+    #: Characters other than those that are split and turned into lower case alike everywhere.
+    odd = re.compile(r"[^!-~À-ÖØ-öø-ÿ]").search
     #: White space of this length is too much for the quick way.
     GAP = 50_000
 
@@ -155,14 +157,10 @@ class TextEncoder(ChunkEncoder):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.int32)
         return np.array(self.quick.encode_ordinary(text), np.int32)
 
-    def is_slow(self, chunk: str) -> bool:
-        return not self.SIMPLE.fullmatch(chunk)
-
     def encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        text = "\n".join([*chunks, ""])
-        if self.quick and self.SIMPLE.fullmatch(text):
+        if self.quick and not self.odd("".join(chunks)):
             # Every word gets a space, which stands for its end; line ends, which no word has, part the chunks.
-            ids = np.array(self.quick.encode_ordinary(self.WORD.sub(r"\g<0> ", text.lower())), np.int32)
+            ids = np.array(self.quick.encode_ordinary(self.WORD.sub(r"\g<0> ", "\n".join([*chunks, ""]).lower())), np.int32)
             cuts = np.flatnonzero(ids == self.quick.encode_single_token(b"\n"))
             return np.delete(ids, cuts), np.diff(cuts, prepend=-1) - 1
         done = self.tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)

@@ -39,7 +39,7 @@ class WaveletMatrix:
     def of(cls, values: np.ndarray, bits: int | None = None) -> WaveletMatrix:
         """The matrix of non-negative integers; ``bits`` defaults to what the largest needs."""
         bits = bits or max(int(values.max(initial=0)).bit_length(), 1)
-        planes, row = [], values
+        planes, row = [], values.astype(np.min_scalar_type((1 << bits) - 1))
         for k in reversed(range(bits)):
             ones = (row >> k & 1).astype(bool)
             planes.append(BitPlane(np.packbits(ones, bitorder="little"), len(values)))
@@ -48,13 +48,13 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """The whole sequence."""
-        values = np.zeros(self.size, np.int64)
+        values = np.zeros(self.size, np.min_scalar_type((1 << len(self.planes)) - 1))
         for k, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
-            ones, above = plane.bits(), np.empty(self.size, np.int64)
+            ones, above = plane.bits(), np.empty_like(values)
             above[~ones] = values[:zeros]
             above[ones] = values[zeros:] | (1 << k)
             values = above
-        return values
+        return values.astype(np.int64)
 
     def access(self, at: np.ndarray) -> np.ndarray:
         """The numbers at these positions."""
