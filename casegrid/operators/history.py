@@ -30,7 +30,8 @@ def history_elements(records: DataFrame) -> DataFrame:
     """Every history element of every province record, tied to its carrier.
 
     ``statisticsData`` is parsed as a JSON array; non-arrays give nothing,
-    and elements that are not objects or have no ``dateId`` are skipped.
+    and elements that are not objects or have no ``dateId`` are skipped. A day may be
+    written as a string or a number (``20220301.0`` is the day ``20220301``).
     The carrier's short name and id replace the element's own.
     """
     provinces = province_records(records).select(
@@ -41,10 +42,11 @@ def history_elements(records: DataFrame) -> DataFrame:
     fields = F.col("_f")
     with_fields = J.computed_once(exploded, [
         *[F.col(c) for c in ("locationId", "provinceShortName", *RECORD_ORDER, "pos")],
-        J.members_as_text(F.col("_el"), ["dateId", *HISTORY_COUNTERS]).alias("_f")])
-    # A null struct means the element is not an object; a null dateId means it has none.
-    kept = with_fields.where(fields["dateId"].isNotNull())
-    return kept.select("locationId", fields["dateId"].alias("dateId"), "provinceShortName",
+        J.members_as_text(F.col("_el"), HISTORY_COUNTERS).alias("_f"),
+        J.as_text(J.member(F.col("_el"), "dateId")).alias("dateId")])
+    # The day is null for an element that is not an object or has none.
+    kept = with_fields.where(F.col("dateId").isNotNull())
+    return kept.select("locationId", "dateId", "provinceShortName",
                        *[J.count_from_text(fields[c]).alias(c) for c in HISTORY_COUNTERS],
                        *RECORD_ORDER, "pos").select(*HISTORY_COLUMNS, *RECORD_ORDER, "pos")
 

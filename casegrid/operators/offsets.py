@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casegrid.operators.messages import MESSAGE_ID, distinct_messages
+from casegrid.sources.topics import from_offsets, starting_offsets
 
 PARTITION_KEY = ["topic", "partition"]
 COMMIT_KEY = ["topic", "partition", "groupid"]
@@ -35,18 +36,13 @@ def stored_offsets(commits: DataFrame) -> DataFrame:
 
 
 def resume_from_offsets(feed: DataFrame, stored: DataFrame, group: str = "audit-export") -> DataFrame:
-    """Distinct messages at or after the group's stored position in their partition.
+    """Distinct messages at or after the group's stored position in their partition; all messages of a
+    partition without one.
 
-    The stored positions hold one row per topic partition of one group,
-    a size fixed by the topics' layout, so they are broadcast.
+    The positions are read first, one per topic partition, and become a filter of the scan.
     """
-    positions = (stored.where(F.col("groupid") == group)
-                 .select(*PARTITION_KEY, F.col("offset").alias("_stored")))
-    joined = (feed.select(*MESSAGE_ID, F.col("timestamp").alias("ts"))
-              .join(F.broadcast(positions), PARTITION_KEY, "left"))
-    # Messages already processed go before copies are looked for, so they are not shuffled.
-    return distinct_messages(joined.where(F.col("_stored").isNull() | (F.col("offset") >= F.col("_stored")))
-                             .select(*MESSAGE_ID, "ts"))
+    return distinct_messages(from_offsets(feed, starting_offsets(stored, group))
+                             .select(*MESSAGE_ID, F.col("timestamp").alias("ts")))
 
 
 def consumer_lag(stored: DataFrame, ranges: DataFrame) -> DataFrame:

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casegrid.operators.cases import imported_ranking
-from casegrid.schemas import AREA_COUNTERS, FIVE_COUNTERS
+from casegrid.schemas import AREA_COUNTERS, FETCHED_PAGES, FIVE_COUNTERS
 from casegrid.session import run_dir
 from casegrid.sources.tables import table_path
-from casegrid.sources.topics import stream_landed_topic
+from casegrid.sources.topics import stream_landed_topic, stream_table
 from casegrid.streaming import cases as SC
+from casegrid.streaming import crawl as SP
 from casegrid.streaming import supplies as SS
 from casegrid.streaming.ledger import read_stored_batches
 
@@ -140,6 +141,20 @@ def case_projections_stream(spark: SparkSession, tables_dir: str, province: str
                     "provinceShortName", "cityName", *FIVE_COUNTERS, *AREA_COUNTERS))
 
 
+def pages_to_dashboard_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole way from landed pages to the dashboard, in two stream jobs joined by a topic.
+
+    The crawl job publishes the pages' records, the case job keeps its seven tables from them; the
+    result is each province's current record per crawl day.
+    """
+    root = run_dir(spark, "dashboard")
+    topic, store = os.path.join(root, "case-topic"), os.path.join(root, "tables")
+    pages = stream_table(spark, table_path(tables_dir, "fetched_pages"), FETCHED_PAGES)
+    _drain(SP.start_crawl_job(spark, pages, os.path.join(root, "crawl"), topic, os.path.join(root, "crawl-checkpoint")))
+    _drain(SC.start_case_job(spark, stream_landed_topic(spark, topic), store, os.path.join(root, "case-checkpoint")))
+    return SP.read_dashboard(spark, SC.CaseStore(store))
+
+
 def run_supply_job(spark: SparkSession, tables_dir: str) -> str:
     """Run the supply job over the landed movement topic; returns its store folder."""
     root = run_dir(spark, "supply-job")

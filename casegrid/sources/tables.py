@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from casegrid.schemas import TABLE_SCHEMAS
@@ -29,6 +30,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str,
     return spread_rows(df) if spread else df
 
 
+def read_html_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages saved as one file each, named after their fetch: ``fetch_id`` and ``body``, the text unchanged.
+
+    Files whose name does not start with a number have a null ``fetch_id``.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.html").load(folder)
+    name = F.element_at(F.split("path", "/"), -1)
+    return files.select(F.split(name, r"\.")[0].try_cast("bigint").alias("fetch_id"),
+                        F.col("content").cast("string").alias("body"))
+
+
 def spread_rows(df: DataFrame) -> DataFrame:
     """Give CPU-heavy per-row work (JSON and HTML parsing) every core.
 

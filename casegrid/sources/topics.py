@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from casegrid.schemas import ENVELOPE
 
@@ -33,15 +34,34 @@ def read_landed_topic(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(ENVELOPE).parquet(path)
 
 
-def stream_landed_topic(spark: SparkSession, path: str,
-                        files_per_batch: int | None = None) -> DataFrame:
-    """A landed topic copy as a stream; each new Parquet file of the table is new input.
+def from_offsets(feed: DataFrame, starting: dict) -> DataFrame:
+    """The messages at or after the positions ``{topic: {partition: offset}}``; partitions without one are whole.
+
+    The positions are literals in the filter, so that a scan skips row groups of messages before them.
+    """
+    for topic, positions in starting.items():
+        for partition, offset in positions.items():
+            feed = feed.where((F.col("topic") != topic) | (F.col("partition") != int(partition))
+                              | (F.col("offset") >= offset))
+    return feed
+
+
+def stream_landed_topic(spark: SparkSession, path: str, files_per_batch: int | None = None,
+                        starting: dict | None = None) -> DataFrame:
+    """A landed topic copy as a stream (see ``stream_table``), from the positions ``starting`` on, as
+    ``starting_offsets`` gives them."""
+    return from_offsets(stream_table(spark, path, ENVELOPE, files_per_batch), starting or {})
+
+
+def stream_table(spark: SparkSession, path: str, schema: StructType,
+                 files_per_batch: int | None = None) -> DataFrame:
+    """A landed table as a stream; each new Parquet file of the table is new input.
 
     ``path`` is the table itself: one Parquet file or a folder of part files. It is given to
     Spark as a pattern that only this name matches, as a plain path has to be a folder.
     """
     folder, name = os.path.split(path.rstrip("/"))
-    reader = spark.readStream.schema(ENVELOPE)
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(os.path.join(folder, "{" + name + "}"))

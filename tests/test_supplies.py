@@ -1,4 +1,5 @@
 import json
+import os
 from datetime import date, timedelta
 
 import pytest
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 from casegrid.operators import supplies as P
 from casegrid.plans import supplies as plans
 from casegrid.schemas import ENVELOPE, LEDGER_COLUMNS
+from casegrid.sinks.console import write_console
+from casegrid.sources.topics import starting_offsets, stream_landed_topic
 
 from conftest import rows
 import model
@@ -158,3 +161,26 @@ def test_use_after_cases(spark):
     got = {r["lag_days"]: (r["days"], r["correlation"]) for r in P.use_after_cases(trend, flow).collect()}
     assert sorted(got) == list(range(15))
     assert got[2] == (8, pytest.approx(1.0)) and got[0][0] == 6 and got[14] == (0, None) and got[9] == (1, None)
+
+
+def test_stored_positions_reach_the_scan(spark, small_dir, capsys):
+    plans.resume_from_offsets(spark, small_dir).explain("formatted")
+    pushed = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
+    assert any("GreaterThanOrEqual(offset," in line for line in pushed)
+
+
+def test_stream_from_stored_positions(spark, small_dir, tmp_path):
+    starting = starting_offsets(plans.stored_offsets(spark, small_dir), "audit-export")
+    feed = stream_landed_topic(spark, os.path.join(small_dir, "supply_feed.parquet"), starting=starting)
+    (feed.writeStream.option("checkpointLocation", str(tmp_path / "c")).trigger(availableNow=True)
+     .start(str(tmp_path / "out"), format="parquet").awaitTermination())
+    got = spark.read.parquet(str(tmp_path / "out")).select("topic", "partition", "offset").distinct()
+    assert starting and rows(got) == rows(plans.resume_from_offsets(spark, small_dir).drop("ts"))
+
+
+def test_console_prints_every_batch(spark, small_dir):
+    feed = stream_landed_topic(spark, os.path.join(small_dir, "supply_feed.parquet"))
+    query = write_console(feed.groupBy("topic").count(), "complete", trigger={"availableNow": True})
+    query.awaitTermination()
+    topics = spark.read.parquet(os.path.join(small_dir, "supply_feed.parquet")).select("topic").distinct().count()
+    assert query.exception() is None and query.lastProgress["sink"]["numOutputRows"] == topics
