@@ -50,7 +50,7 @@ def feed(spark):
         city("2022-03-02", 100, "甲", None, 1),                       # no city name: rejected
         '{"dateTime": "2022-03-02", "confirmedCount": ',              # truncated
         province("2022-03-02", 100, "甲", 25, [
-            {"dateId": 20220301, "confirmedIncr": 4, "confirmedCount": 25},
+            {"dateId": 20220301.0, "confirmedIncr": 4, "confirmedCount": 25},  # the same day as 20220301
             {"dateId": 20220228, "confirmedIncr": 3, "confirmedCount": 19}],
             deadCount=12.5, curedCount=True),                         # not integers: read as 0
     ]
