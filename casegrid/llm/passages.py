@@ -40,6 +40,8 @@ WORD_MASK = np.uint64((1 << 8 * WORD_BYTES) - 1)
 #: Stretches that a task remembers to have sent.
 REMEMBERED = 2_000_000
 ODD = np.uint64(0xD6E8FEB86659FD93)
+#: What tells rows apart.
+ROW = ["doc_id", "mark"]
 #: Stands for a null id, which counts as larger than any other.
 NO_ID = (1 << 63) - 1
 
@@ -51,10 +53,10 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def numbered_texts(docs: DataFrame, *more: Column) -> DataFrame:
-    """``doc_id``, where a null counts as larger than any other, ``text``, and ``row``: a hash of both. Rows that
-    share an id are told apart by it, and very many of them do not land in one task."""
+    """``doc_id``, where a null counts as larger than any other, ``text``, and ``mark``: a hash of the text, which
+    tells rows that share an id apart. It is longer for those without one, which may be very many."""
     plain = docs.select(F.coalesce(column("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), column("text").alias("text"), *more)
-    return plain.withColumn("row", F.xxhash64("doc_id", "text"))
+    return plain.withColumn("mark", F.when(F.col("doc_id") == NO_ID, F.xxhash64("text")).otherwise(F.hash("text").cast("bigint")))
 
 
 def stretches(hashes: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -149,13 +151,13 @@ class PassageIndex:
 
 
 def _packed(docs: DataFrame, carry: list[str]) -> DataFrame:
-    """``row``, ``doc_id`` and ``content``: the carried columns and the compressed text.
+    """``doc_id``, ``mark`` and ``content``: the carried columns and the compressed text.
 
     Texts are dealt by document twice, and each time whole rows are read, so Spark shuffles them
     once and uses that shuffle again. Compressed they take half the room there.
     """
     plain = numbered_texts(docs, F.struct(*[column(c) for c in carry]).alias("document")).select(
-        "row", "doc_id", "document", "text")
+        *ROW, "document", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,10 +166,10 @@ def _packed(docs: DataFrame, carry: list[str]) -> DataFrame:
                                  pa.binary())
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), part.column(1), pa.StructArray.from_arrays([part.column(2), small], ["document", "text"])],
-                    names=["row", "doc_id", "content"])
+                    names=[*ROW, "content"])
 
     content = StructType([plain.schema["document"], StructField("text", BinaryType())])
-    return plain.mapInArrow(run, StructType([StructField("row", LongType(), False), StructField("doc_id", LongType(), False),
+    return plain.mapInArrow(run, StructType([StructField("doc_id", LongType(), False), StructField("mark", LongType(), False),
                                              StructField("content", content)]))
 
 
@@ -180,28 +182,28 @@ def _parts(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
 
 
 def _shared_stretches(docs: DataFrame, window: int) -> DataFrame:
-    """Per ``row`` of ``docs`` (with ``text``) the stretches whose anchor the corpus has more than once."""
+    """Per row of ``docs`` the stretches whose anchor the corpus has more than once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
-                texts = pc.fill_null(part.column(1), "")
+            for part in slices(batch, at=2):
+                texts = pc.fill_null(part.column(2), "")
                 hashes, starts = word_hashes(texts)
                 anchors, first, count = stretches(hashes, starts, window)
                 owner = np.searchsorted(starts, first, side="right") - 1
                 place = (first - starts[owner]) * (STRETCH + 1) + count
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchors), part.column(0).take(pa.array(owner)), pa.array(place)],
-                    names=["anchor", "row", "place"])
+                    [pa.array(anchors), *[part.column(k).take(pa.array(owner)) for k in (0, 1)], pa.array(place)],
+                    names=["anchor", *ROW, "place"])
 
-    found = docs.select("row", "text").mapInArrow(run, "anchor long, row long, place long")
+    found = docs.select(*ROW, "text").mapInArrow(run, "anchor long, doc_id long, mark long, place long")
     often = found.groupBy("anchor").count().where("count > 1")
     return (found.join(often, "anchor")
-            .select("row", F.when(F.col("count") > COMMON, -F.col("place")).otherwise(F.col("place")).alias("place"))
-            .groupBy("row").agg(F.collect_set("place").alias("places")))
+            .select(*ROW, F.when(F.col("count") > COMMON, -F.col("place")).otherwise(F.col("place")).alias("place"))
+            .groupBy(*ROW).agg(F.collect_set("place").alias("places")))
 
 
 def _cut(docs: DataFrame, window: int, once: bool) -> DataFrame:
-    """The shared stretches of ``docs`` (``row``, ``doc_id``, ``content``, ``places``); ``key`` deals them to shards.
+    """The shared stretches of ``docs`` (``doc_id``, ``mark``, ``content``, ``places``); ``key`` deals them to shards.
 
     A stretch with a common anchor (a negative place) is cut into its single windows. With
     ``once`` the result has the stretches' ``words``, and a task gives equal stretches only for the
@@ -209,7 +211,7 @@ def _cut(docs: DataFrame, window: int, once: bool) -> DataFrame:
     its first word. Places outside a text, from another one with its hash, are left out.
     """
     kinds = {"key": "long", "words": "binary", "doc_id": "long"} if once else dict.fromkeys(
-        ["key", "id", "row", "doc_id", "start"], "long")
+        ["key", "id", *ROW, "start"], "long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.empty(0, np.int64)
@@ -234,7 +236,7 @@ def _cut(docs: DataFrame, window: int, once: bool) -> DataFrame:
                 total = np.concatenate([[0], np.cumsum(size)])
                 words = hashes[np.arange(total[-1]) + np.repeat(begin - total[:-1], size)]
                 ids = stretch_ids(words, total, key)
-                found = {"key": pa.array(key), "doc_id": part.column(1).take(pa.array(owner))}
+                found = {"key": pa.array(key), "doc_id": part.column(0).take(pa.array(owner))}
                 if once:
                     packed = np.ascontiguousarray(words.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :WORD_BYTES])
                     found["words"] = pa.Array.from_buffers(pa.binary(), len(size), [
@@ -244,7 +246,7 @@ def _cut(docs: DataFrame, window: int, once: bool) -> DataFrame:
                     seen = np.concatenate([seen if len(seen) < REMEMBERED else seen[:0], ids[new]])
                     found = {name: values.take(pa.array(new)) for name, values in found.items()}
                 else:
-                    found |= {"id": pa.array(ids), "row": part.column(0).take(pa.array(owner)), "start": pa.array(first)}
+                    found |= {"id": pa.array(ids), "mark": part.column(1).take(pa.array(owner)), "start": pa.array(first)}
                 yield pa.RecordBatch.from_arrays([found[name] for name in kinds], names=list(kinds))
 
     return docs.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in kinds.items()))
@@ -330,16 +332,15 @@ def remove_repeats(docs: DataFrame, window: int = 13, carry: list[str] | None =
     count as one document after all others. Repeated rows each get the same result.
     """
     packed = _packed(docs, docs.columns if carry is None else carry)
-    shared = (packed.join(_shared_stretches(numbered_texts(docs), window), "row")
-              .select("row", "doc_id", "content", "places"))
+    shared = (packed.join(_shared_stretches(numbered_texts(docs), window), ROW)
+              .select(*ROW, "content", "places"))
     owners = _first_owners(_cut(shared.sortWithinPartitions("doc_id"), window, once=True), window)
     earlier = F.transform("owners", lambda owner, step: F.when(
         owner < F.col("doc_id"), F.call_function("shiftleft", F.lit(1).cast("long"), step)).otherwise(F.lit(0).cast("long")))
     gone = (_cut(shared, window, once=False).join(owners, ["key", "id"])
-            .select("row", "doc_id", "start", F.aggregate(earlier, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b)).alias("steps"))
-            .where("steps != 0").groupBy("row").agg(F.collect_set(F.struct("start", "steps", "doc_id")).alias("windows")))
-    own = F.filter("windows", lambda w: w["doc_id"] == F.col("doc_id"))
-    joined = packed.join(gone, "row", "left").select("content", own.alias("windows"))
+            .select(*ROW, "start", F.aggregate(earlier, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b)).alias("steps"))
+            .where("steps != 0").groupBy(*ROW).agg(F.collect_set(F.struct("start", "steps")).alias("windows")))
+    joined = packed.join(gone, ROW, "left").select("content", "windows")
     schema = StructType([joined.schema["content"].dataType["document"], StructField("text", StringType()),
                          StructField("n_words", LongType()), StructField("n_removed", LongType())])
 

@@ -112,18 +112,20 @@ def cross(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
-    x = np.exp(np.clip(x, -60, 60))  # the range of 32-bit numbers
-    return x / x.sum(axis=1, keepdims=True)
+    """Of each row, in place."""
+    np.exp(np.clip(x, -60, 60, out=x), out=x)  # within the range of 32-bit numbers
+    x /= product(x, np.ones((x.shape[1], 1), x.dtype))
+    return x
 
 
 def forward(w: dict[str, np.ndarray], line: np.ndarray, a: int, b: int) -> tuple:
     """Looks at the words at ``a`` to ``b`` of a line with edges. Edges there are not predicted."""
-    near = w["embed"][line[a - REACH:b + REACH]]
+    near = w["embed"].take(line[a - REACH:b + REACH], axis=0)
     hidden = sum(near[REACH + step:REACH + step + b - a] * w["place"][k] for k, step in enumerate(NEIGHBOURS))
     at = np.flatnonzero(line[a:b] != EDGE)
-    tokens, hidden = line[a:b][at], np.tanh(hidden[at] + w["bias"])
+    tokens, hidden = line[a:b][at], np.tanh(hidden.take(at, axis=0) + w["bias"])
     classes = _softmax(product(hidden, w["to_class"]) + w["class_bias"])
-    inner = np.tanh(hidden + w["class_embed"][tokens // SIDE])
+    inner = np.tanh(hidden + w["class_embed"].take(tokens // SIDE, axis=0))
     members = _softmax(product(inner, w["to_member"]) + w["member_bias"])
     return near, at, tokens, hidden, classes, inner, members
 
@@ -139,15 +141,16 @@ def log_probabilities(w: dict[str, np.ndarray], line: np.ndarray) -> np.ndarray:
 
 
 def gradients(w: dict[str, np.ndarray], line: np.ndarray, a: int, b: int) -> dict[str, tuple]:
-    """Of the mean negative log-probability: for each weight the rows that it changes, and by how much."""
+    """Of the mean negative log-probability: for each weight the rows that it changes (None: all), and by how much."""
     near, at, tokens, hidden, classes, inner, members = forward(w, line, a, b)
     if not len(at):
         return {}
     row, group = np.arange(len(at)), np.zeros((len(at), SIDE), np.float32)
     group[row, tokens // SIDE] = 1
-    classes = classes - group
+    classes -= group
     members[row, tokens % SIDE] -= 1
-    classes, members = classes / np.float32(len(at)), members / np.float32(len(at))
+    for each in (classes, members):
+        each *= np.float32(1 / len(at))
     at_inner = product(members, w["to_member"].T) * (1 - inner ** 2)
     at_hidden = np.zeros((b - a, WIDTH), np.float32)
     at_hidden[at] = (product(classes, w["to_class"].T) + at_inner) * (1 - hidden ** 2)
@@ -159,8 +162,8 @@ def gradients(w: dict[str, np.ndarray], line: np.ndarray, a: int, b: int) -> dic
     around = line[a - REACH:b + REACH]
     order = np.argsort(around, kind="stable")
     cuts = np.flatnonzero(np.diff(around[order], prepend=-1))
-    every, one = slice(None), np.ones(b - a, np.float32)
-    return {"embed": (around[order][cuts], np.add.reduceat(at_near[order], cuts, axis=0)), "place": (every, at_place),
+    every, one = None, np.ones(b - a, np.float32)
+    return {"embed": (around[order][cuts], np.add.reduceat(at_near.take(order, axis=0), cuts, axis=0)), "place": (every, at_place),
             "bias": (every, one @ at_hidden), "class_embed": (every, cross(group, at_inner)),
             "to_class": (every, cross(hidden, classes)), "class_bias": (every, one[at] @ classes),
             "to_member": (every, cross(inner, members)), "member_bias": (every, one[at] @ members)}
@@ -176,8 +179,13 @@ class Trainer:
     def learn(self, line: np.ndarray) -> None:
         for a in range(REACH, len(line) - REACH, STEP):
             for name, (rows, g) in gradients(self.weights, line, a, min(a + STEP, len(line) - REACH)).items():
-                self.squares[name][rows] += g ** 2
-                self.weights[name][rows] -= self.rate * g / np.sqrt(self.squares[name][rows])
+                squares, weights = self.squares[name], self.weights[name]
+                if rows is None:
+                    squares += g ** 2
+                    weights -= self.rate * g / np.sqrt(squares)
+                else:
+                    grown = squares.take(rows, axis=0) + g ** 2
+                    squares[rows], weights[rows] = grown, weights.take(rows, axis=0) - self.rate * g / np.sqrt(grown)
         self.seen += int((line != EDGE).sum())
 
 

@@ -10,6 +10,7 @@ import json
 import os
 import re
 from collections.abc import Callable
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -75,7 +76,10 @@ class ChunkEncoder:
     def _look_up(self, chunks: list[str]) -> np.ndarray:
         if len(self.known) > self.remembered:
             self._forget()
-        new = [c for c in dict.fromkeys(chunks) if c not in self.known]
+        place = np.fromiter(map(self.known.get, chunks, repeat(-1)), np.int64, len(chunks))
+        missing = np.flatnonzero(place < 0)
+        asked = [chunks[k] for k in missing.tolist()]
+        new = list(dict.fromkeys(asked))
         if self.odd:
             found = list(map(self.odd, new))
             new = [c for c, odd in zip(new, found) if not odd] + [c for c, odd in zip(new, found) if odd]
@@ -89,7 +93,8 @@ class ChunkEncoder:
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             self.pool = np.concatenate(pieces)
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(np.concatenate(sizes))])
-        return np.fromiter(map(self.known.__getitem__, chunks), np.int64, len(chunks))
+            place[missing] = np.fromiter(map(self.known.__getitem__, asked), np.int64, len(asked))
+        return place
 
 
 def token_bytes(vocabulary: dict[str, int], word_end: str | None) -> dict[bytes, int]:

@@ -181,12 +181,13 @@ def test_passages_of_rows_that_share_an_id(spark):
 
 
 def test_passages_of_texts_with_equal_hashes(spark, monkeypatch):
-    """All rows get one hash, as two may by chance: places of a long text then also go to a short one."""
-    rows = [(None, " ".join(f"w{k % 700}" for k in range(900))), (9, "w1 w2"), (3, " ".join(f"w{k}" for k in range(20, 60))),
+    """All texts get one hash, as two of one id may by chance: places of a long text then also go to a short one."""
+    rows = [(None, " ".join(f"w{k}" for k in range(900))), (None, "w1 w2"), (3, " ".join(f"w{k}" for k in range(20, 60))),
             (4, " ".join(f"w{k}" for k in range(30, 50)))]
     table = spark.createDataFrame(rows, "doc_id long, text string")
     wanted = sorted(map(str, passages.remove_repeats(table).collect()))
     monkeypatch.setattr(passages.F, "xxhash64", lambda *columns: F.lit(5).cast("long"))
+    monkeypatch.setattr(passages.F, "hash", lambda *columns: F.lit(5))
     assert sorted(map(str, passages.remove_repeats(table).collect())) == wanted
 
 
