@@ -211,7 +211,7 @@ def _cut(docs: DataFrame, window: int, once: bool) -> DataFrame:
     its first word. Places outside a text, from another one with its hash, are left out.
     """
     kinds = {"key": "long", "words": "binary", "doc_id": "long"} if once else dict.fromkeys(
-        ["key", "id", *ROW, "start"], "long")
+        ["id", *ROW, "start"], "long")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.empty(0, np.int64)
@@ -282,11 +282,11 @@ def _first_owners(found: DataFrame, window: int) -> DataFrame:
         index = PassageIndex(words, starts, table["doc_id"].to_numpy(), window)
         least, places = index.smallest_owners()
         lists = pa.ListArray.from_arrays(pa.array(places, pa.int32()), pa.array(least))
-        result = pa.RecordBatch.from_arrays([pa.array(keys), pa.array(ids), lists], names=["key", "id", "owners"])
+        result = pa.RecordBatch.from_arrays([pa.array(ids), lists], names=["id", "owners"])
         yield result.take(pa.array(np.unique(ids, return_index=True)[1]))
 
     return (found.repartition("key").sortWithinPartitions("key")
-            .mapInArrow(run, "key long, id long, owners array<long>"))
+            .mapInArrow(run, "id long, owners array<long>"))
 
 
 def _remove(texts: pa.Array, lists: pa.ListArray, window: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -337,7 +337,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, carry: list[str] | None =
     owners = _first_owners(_cut(shared.sortWithinPartitions("doc_id"), window, once=True), window)
     earlier = F.transform("owners", lambda owner, step: F.when(
         owner < F.col("doc_id"), F.call_function("shiftleft", F.lit(1).cast("long"), step)).otherwise(F.lit(0).cast("long")))
-    gone = (_cut(shared, window, once=False).join(owners, ["key", "id"])
+    gone = (_cut(shared, window, once=False).join(owners, "id")
             .select(*ROW, "start", F.aggregate(earlier, F.lit(0).cast("long"), lambda a, b: a.bitwiseOR(b)).alias("steps"))
             .where("steps != 0").groupBy(*ROW).agg(F.collect_set(F.struct("start", "steps")).alias("windows")))
     joined = packed.join(gone, ROW, "left").select("content", "windows")
