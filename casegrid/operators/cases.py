@@ -8,7 +8,7 @@ records only. Every snapshot is a ``max_by`` aggregate (see
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casegrid.functions import json as J
@@ -99,6 +99,23 @@ def province_snapshot(records: DataFrame) -> DataFrame:
     return latest_provinces(records).select(*PROVINCE_KEY, "provinceShortName", *FIVE_COUNTERS)
 
 
+def province_record_versions(records: DataFrame) -> DataFrame:
+    """Every version of each province's record for a crawl day, with the time it was valid.
+
+    The newest record stamped at or before a moment is valid then. A record with the values of the
+    one before it starts no new version. ``valid_to`` is null for the version that still holds.
+    Records of one time are reduced to the newest before the windows, which hold one row per time.
+    """
+    values = ["provinceShortName", *FIVE_COUNTERS, *AREA_COUNTERS]
+    newest = latest_by_key(province_records(records).select(*PROVINCE_KEY, *MESSAGE_ID, "ts", *values),
+                           [*PROVINCE_KEY, "ts"], MESSAGE_ID)
+    in_order = Window.partitionBy(*PROVINCE_KEY).orderBy("ts")
+    now = F.struct(*values)
+    changes = newest.withColumn("_same", now.eqNullSafe(F.lag(now).over(in_order))).where(~F.col("_same"))
+    return changes.select(*PROVINCE_KEY, F.col("ts").alias("valid_from"), F.lead("ts").over(in_order).alias("valid_to"),
+                          *values)
+
+
 def risk_areas(records: DataFrame) -> DataFrame:
     """High- and medium-risk area counts of the current province records."""
     return latest_provinces(records).select(*PROVINCE_KEY, "provinceShortName",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casegrid.operators import cases as C
 from casegrid.operators import history as H
 from casegrid.operators import messages as M
+from casegrid.operators import outbreaks as B
 from casegrid.operators import reports as R
 from casegrid.operators import series as S
 from casegrid.operators import sketches as K
@@ -118,6 +119,18 @@ def history_increment_mismatch(spark: SparkSession, tables_dir: str) -> DataFram
     return H.history_increment_mismatch(_history(spark, tables_dir))
 
 
+def outbreak_waves(spark: SparkSession, tables_dir: str, min_new: int = 10, max_gap: int = 7) -> DataFrame:
+    return B.outbreak_waves(_history(spark, tables_dir), min_new, max_gap)
+
+
+def reproduction_number(spark: SparkSession, tables_dir: str, window: int = 7) -> DataFrame:
+    return B.reproduction_number(_history(spark, tables_dir), window)
+
+
+def province_record_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.province_record_versions(_records(spark, tables_dir))
+
+
 def city_sum_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = _records(spark, tables_dir)
     return C.city_sum_gap(C.province_snapshot(records), C.latest_city_records(records))

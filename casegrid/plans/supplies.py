@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from casegrid.operators import cases as C
 from casegrid.operators import forecast as Fc
 from casegrid.operators import history as H
+from casegrid.operators import lots as L
 from casegrid.operators import messages as M
 from casegrid.operators import offsets as O
+from casegrid.operators import retries as T
 from casegrid.operators import sketches as K
 from casegrid.operators import supplies as P
 from casegrid.sources.tables import read_table
@@ -67,6 +69,14 @@ def first_negative_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.first_negative_stock(_signed(spark, tables_dir))
 
 
+def retried_movements(spark: SparkSession, tables_dir: str, window_seconds: float = 1.0) -> DataFrame:
+    return T.retried_movements(_movements(spark, tables_dir), window_seconds)
+
+
+def supply_lot_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return L.match_lots(_signed(spark, tables_dir))
+
+
 def approx_distinct_items_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.approx_distinct_items_by_day(_movements(spark, tables_dir))
 
