@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casegrid.operators.cases import imported_ranking
+from casegrid.operators.offsets import stored_offsets
 from casegrid.schemas import AREA_COUNTERS, FETCHED_PAGES, FIVE_COUNTERS
 from casegrid.session import run_dir
-from casegrid.sources.tables import table_path
-from casegrid.sources.topics import stream_landed_topic, stream_table
+from casegrid.sources.tables import read_table, table_path
+from casegrid.sources.topics import read_landed_topic, stream_landed_topic, stream_table
 from casegrid.streaming import cases as SC
 from casegrid.streaming import crawl as SP
+from casegrid.streaming import export as SE
 from casegrid.streaming import supplies as SS
 from casegrid.streaming.ledger import read_stored_batches
 
@@ -174,3 +176,12 @@ def daily_item_flow_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SS.read_daily_flow(spark, run_supply_job(spark, tables_dir))
 
 
+def resumed_export_stream(spark: SparkSession, tables_dir: str, group: str = "audit-export") -> DataFrame:
+    """What ``group`` read and exported when it took up the movement topic at its stored positions."""
+    root, topic = run_dir(spark, "export"), table_path(tables_dir, "supply_feed")
+    store = os.path.join(root, "store")
+    stored = stored_offsets(read_table(spark, tables_dir, "offset_commits"))
+    starting = SE.first_positions(spark, read_landed_topic(spark, topic), stored, store, group)
+    _drain(SE.start_export_job(spark, stream_landed_topic(spark, topic, starting=starting), store,
+                               os.path.join(root, "checkpoint"), group))
+    return SE.export_summary(spark, store)
