@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 
 from casegrid.operators.cases import imported_ranking
 from casegrid.operators.offsets import stored_offsets
-from casegrid.schemas import AREA_COUNTERS, FETCHED_PAGES, FIVE_COUNTERS
+from casegrid.schemas import AREA_COUNTERS, FETCHED_PAGES, FIVE_COUNTERS, MOVEMENT_TIMES
 from casegrid.session import run_dir
 from casegrid.sources.tables import read_table, table_path
 from casegrid.sources.topics import read_landed_topic, stream_landed_topic, stream_table
 from casegrid.streaming import cases as SC
 from casegrid.streaming import crawl as SP
 from casegrid.streaming import export as SE
+from casegrid.streaming import moves as SM
 from casegrid.streaming import supplies as SS
 from casegrid.streaming.ledger import read_stored_batches
 
@@ -176,6 +177,16 @@ def daily_item_flow_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SS.read_daily_flow(spark, run_supply_job(spark, tables_dir))
 
 
+def moved_flow_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily flow by the day that goods moved, after the movement topic and the depots' notes are drained."""
+    root = run_dir(spark, "moved-flow")
+    store = os.path.join(root, "store")
+    _drain(SM.start_move_job(spark, stream_landed_topic(spark, table_path(tables_dir, "supply_feed")),
+                             stream_table(spark, table_path(tables_dir, "movement_times"), MOVEMENT_TIMES),
+                             store, os.path.join(root, "checkpoint")))
+    return SM.read_moved_flow(spark, store)
+
+
 def resumed_export_stream(spark: SparkSession, tables_dir: str, group: str = "audit-export") -> DataFrame:
     """What ``group`` read and exported when it took up the movement topic at its stored positions."""
     root, topic = run_dir(spark, "export"), table_path(tables_dir, "supply_feed")

@@ -38,6 +38,16 @@ OFFSET_COMMITS = StructType([
     StructField("committed_at", TimestampType()),
 ])
 
+# Notes of the depots about when the goods of a movement message moved.
+MOVEMENT_TIMES = StructType([
+    StructField("note_id", LongType()),
+    StructField("topic", StringType()),
+    StructField("partition", IntegerType()),
+    StructField("offset", LongType()),
+    StructField("moved_at", TimestampType()),
+    StructField("noted_at", TimestampType()),
+])
+
 # Region names of the dashboard map.
 MAP_REGIONS = StructType([
     StructField("region_name", StringType()),
@@ -58,6 +68,7 @@ TABLE_SCHEMAS = {
     "supply_feed": ENVELOPE,
     "fetched_pages": FETCHED_PAGES,
     "offset_commits": OFFSET_COMMITS,
+    "movement_times": MOVEMENT_TIMES,
     "map_regions": MAP_REGIONS,
     "pages": PAGES,
 }

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
@@ -34,6 +34,11 @@ def _paths(root: str) -> dict:
             for name in ("inventory", "daily_item_flow", "applied", "movement_rejects")}
 
 
+def month_part() -> Column:
+    """The stored part of a flow row: its month."""
+    return F.coalesce(F.year("day") * 100 + F.month("day"), F.lit(0)).cast("bigint")
+
+
 def process_supply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
                          group: str = "inventory-sync") -> None:
     """Fold one micro-batch into the inventory, the daily flow and the applied offsets."""
@@ -50,8 +55,7 @@ def process_supply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, r
     balance = P.inventory_balance(P.signed_movements(accepted))
     merge_parts(spark, balance.withColumn(PART, F.lit(0).cast("bigint")), paths["inventory"],
                 INVENTORY, batch_id, totals(["name"], LEDGER_COLUMNS))
-    month = F.coalesce(F.year("day") * 100 + F.month("day"), F.lit(0)).cast("bigint")
-    merge_parts(spark, P.daily_item_flow(accepted).withColumn(PART, month),
+    merge_parts(spark, P.daily_item_flow(accepted).withColumn(PART, month_part()),
                 paths["daily_item_flow"], FLOW, batch_id,
                 totals(["day", "name", "from"], ["movements", "quantity"]))
     record_applied(spark, fresh, paths["applied"], batch_id, group)
