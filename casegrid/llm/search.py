@@ -56,13 +56,15 @@ def top_matches(queries: DataFrame, candidates: DataFrame, k: int = 5, lists: in
     Both inputs have ``vec_id`` and ``vector`` (an array of integers without nulls; a shorter one
     counts as filled up with zeros). Rows without an id or a vector take no part. A candidate with the query's own ``vec_id`` takes no part.
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the smaller
-    ``vec_id``, and a query with fewer candidates gets all of them.
+    ``vec_id``, and a query with fewer candidates gets all of them. Query rows that share an id are one
+    query, with the greatest of their vectors; candidate rows that share one are matches of their own.
 
     The work is cut into tiles of a bounded number of queries and candidates; each phase sends on
     at most ``k`` entries per query and tile.
     """
     candidates = candidates.select(F.col("vec_id").cast("long").alias("vec_id"), "vector").dropna()
-    queries = queries.select(F.col("vec_id").cast("long").alias("query_id"), F.col("vector").alias("vector")).dropna()
+    queries = queries.select(F.col("vec_id").cast("long").alias("query_id"), "vector").dropna()
+    queries = queries.groupBy("query_id").agg(F.max("vector").alias("vector"))
     down = max(1, math.ceil(candidates.count() / CANDIDATES))
     across = max(1, math.ceil(queries.count() / QUERIES))
     part = lambda name, n: F.pmod(F.xxhash64(name), F.lit(n)).cast("int")

@@ -9,6 +9,7 @@ share of ``distance``. Pairs that meet under a key and have such a chain get the
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -26,6 +27,8 @@ from casegrid.session import shared_dir
 SEED = 42
 #: Up to this many fingerprints under one key, all pairs are looked at in one go.
 FEW = 12
+#: Comparisons for each fingerprint under one key before the rest is dealt again under finer keys.
+LOOKS_EACH = 64
 
 
 def fingerprints(texts: pa.Array, shingle: int) -> np.ndarray:
@@ -88,11 +91,31 @@ def ring_close(x: np.ndarray, y: np.ndarray, masks: list[int], distance: int) ->
     return result
 
 
-def _links(keys: np.ndarray, prints: np.ndarray, masks: list[int], distance: int) -> tuple[np.ndarray, np.ndarray]:
+def _split(key: int, prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Finer keys for the fingerprints of one run, which agree in all bits but those looked at here.
+
+    These bits are cut into one piece more than may differ, so two close fingerprints have an equal piece.
+    """
+    values = prints.view(np.uint64)
+    varying = int(np.bitwise_or.reduce(values ^ values[0]))
+    bits = [k for k in range(64) if varying >> k & 1]
+    pieces = [sum(1 << k for k in piece) for piece in np.array_split(np.array(bits, dtype=object), distance + 1)]
+    keys = []
+    for number, piece in enumerate(pieces):
+        mixed = (values & np.uint64(piece)) + np.uint64((key + number * 0x9E3779B97F4A7C15) % 2 ** 64)
+        for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+            mixed = (mixed ^ (mixed >> np.uint64(30))) * np.uint64(factor)
+        keys.append(mixed.view(np.int64))
+    return np.concatenate(keys), np.tile(prints, len(pieces))
+
+
+def _links(keys: np.ndarray, prints: np.ndarray, masks: list[int], distance: int, looks: int) -> Iterator[pa.RecordBatch]:
     """Links that join all close fingerprints of every run of equal keys.
 
     In a long run each fingerprint found is compared once with those not yet reached, so a dense
-    group of n gives n - 1 links, not all its pairs.
+    group of n gives n - 1 links, not all its pairs. A long run of unlike fingerprints would take
+    quadratic time: after ``looks`` comparisons, and some for each of its fingerprints, those that still
+    have to meet are given finer keys, to be dealt again.
     """
     cuts = np.concatenate([[0], np.flatnonzero(np.diff(keys)) + 1, [len(keys)]])
     sizes = np.diff(cuts)
@@ -105,28 +128,37 @@ def _links(keys: np.ndarray, prints: np.ndarray, masks: list[int], distance: int
         found.append((prints[a[close]], prints[a[close] + step]))
     for k in np.flatnonzero(sizes > FEW):
         rest = prints[cuts[k]:cuts[k + 1]]
+        left = looks + LOOKS_EACH * len(rest)
         frontier = []
         while len(rest):
+            if left < 0:
+                waiting = np.concatenate([np.array(frontier, np.int64), rest])
+                yield _batch(_split(int(keys[cuts[k]]), waiting, distance), True)
+                break
             if not frontier:
                 frontier, rest = [rest[0]], rest[1:]
             one = frontier.pop()
+            left -= len(rest)
             close = ring_close(np.full(len(rest), one), rest, masks, distance)
             found.append((np.full(close.sum(), one), rest[close]))
             frontier.extend(rest[close])
             rest = rest[~close]
-    return tuple(np.concatenate([f[k] for f in found] or [np.empty(0, np.int64)]) for k in (0, 1))
+    yield _batch(tuple(np.concatenate([f[k] for f in found] or [np.empty(0, np.int64)]) for k in (0, 1)), False)
 
 
-def close_fingerprints(prints: DataFrame, distance: int, segments: int) -> DataFrame:
+def close_fingerprints(prints: DataFrame, distance: int, segments: int, looks: int = 1 << 20) -> DataFrame:
     """Links (``a``, ``b``) that connect all distinct fingerprints (column ``fingerprint``) within
-    ``distance`` bits of each other, directly or through others that are as close."""
+    ``distance`` bits of each other, directly or through others that are as close.
+
+    A task spends about ``looks`` comparisons on the fingerprints of one key before it deals them again
+    under finer keys, each of which fixes further bits, so that the rounds come to an end."""
+    shared_dir(prints.sparkSession)
     masks = segment_masks(segments)
     equal = segments - distance
     choices = [signed(sum(c)) for c in combinations(masks, equal)]
     keyed = (prints.select(F.posexplode(F.array(*[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in choices]))
                            .alias("choice", "bits"), "fingerprint")
              .select(F.xxhash64("choice", "bits").alias("key"), "fingerprint"))
-    dealt = keyed.repartition("key").sortWithinPartitions("key", "fingerprint")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, values = np.empty(0, np.int64), np.empty(0, np.int64)
@@ -134,15 +166,24 @@ def close_fingerprints(prints: DataFrame, distance: int, segments: int) -> DataF
             keys = np.concatenate([keys, batch.column(0).to_numpy()])
             values = np.concatenate([values, batch.column(1).to_numpy()])
             done = int(np.searchsorted(keys, keys[-1])) if len(keys) else 0
-            yield _batch(_links(keys[:done], values[:done], masks, distance))
+            yield from _links(keys[:done], values[:done], masks, distance, looks)
             keys, values = keys[done:], values[done:]
-        yield _batch(_links(keys, values, masks, distance))
-
-    return dealt.mapInArrow(run, StructType([StructField("a", LongType()), StructField("b", LongType())]))
-
-
-def _batch(links: tuple[np.ndarray, np.ndarray]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(x) for x in links], names=["a", "b"])
+        yield from _links(keys, values, masks, distance, looks)
+
+    links = []
+    while True:
+        dealt = keyed.repartition("key").sortWithinPartitions("key", "fingerprint")
+        found = dealt.mapInArrow(run, "a long, b long, again boolean").checkpoint()
+        links.append(found.where(~F.col("again")).select("a", "b"))
+        again = found.where("again")
+        if again.isEmpty():
+            return reduce(DataFrame.unionAll, links)
+        keyed = again.select(F.col("a").alias("key"), F.col("b").alias("fingerprint"))
+
+
+def _batch(pairs: tuple[np.ndarray, np.ndarray], again: bool) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*[pa.array(x) for x in pairs], pa.array(np.full(len(pairs[0]), again))],
+                                      names=["a", "b", "again"])
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4, segments: int = 7) -> DataFrame:

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from casegrid.llm import (bytebpe, languages, packing, passages, pseudolikelihood, quality, search, shards, simhash,
                           warc)
+from casegrid.llm.components import connected_components
 from casegrid.llm.queries import SPLIT, tokenizer_file
 from casegrid.llm.tokens import TextEncoder
 from casegrid.llm.wavelet import WaveletMatrix
@@ -199,6 +200,12 @@ def test_passages_of_many_rows_without_an_id(spark):
     assert {tuple(r) for r in got} == {(13, 0, 1), (14, 13, 3), (14, 0, 19_997)}
 
 
+def test_repeated_queries_are_one(spark):
+    vectors = spark.createDataFrame([(1, [1, 0]), (2, [3, 1]), (3, [2, 1]), (4, [1, 1])], "vec_id long, vector array<long>")
+    twice = vectors.where("vec_id = 1").union(vectors.where("vec_id = 1"))
+    assert sorted(map(tuple, search.top_matches(twice, vectors, k=2).collect())) == [(1, 1, 2, 3), (1, 2, 3, 2)]
+
+
 def simhash_of(text):
     words = WORD.findall("".join(c.lower() if "A" <= c <= "Z" else c for c in text))
     shingles = [" ".join(words[k:k + 4]) for k in range(max(len(words) - 3, min(len(words), 1)))]
@@ -206,6 +213,22 @@ def simhash_of(text):
     return sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
 
 
+@pytest.mark.parametrize("free_bits", [12, 37])
+def test_many_fingerprints_under_one_key(spark, free_bits):
+    rng = random.Random(free_bits)
+    prints = sorted({rng.getrandbits(free_bits) for _ in range(1500)})
+    prints += [p ^ 5 ^ 1 << free_bits - 1 for p in prints[:40]]
+    prints = np.unique(np.array(prints, np.int64))
+    group = np.arange(len(prints))
+    for a in range(len(prints)):
+        near = np.bitwise_count(prints ^ prints[a]) <= 4
+        group[np.isin(group, group[near])] = group[near].min()
+    wanted = {int(p): int(prints[g]) for p, g in zip(prints, group) if prints[g] != p}
+    rows = spark.createDataFrame([(int(p),) for p in prints], "fingerprint long")
+    links = simhash.close_fingerprints(rows, 4, 7, looks=0)
+    assert {r.node: r.root for r in connected_components(links).collect() if r.node != r.root} == wanted
+
+
 def test_near_duplicates(docs, texts, empty):
     prints = {k: simhash_of(t) for k, t in texts.items()}
     root = {k: k for k in texts}
