@@ -29,6 +29,8 @@ SEED = 42
 FEW = 12
 #: Comparisons for each fingerprint under one key before the rest is dealt again under finer keys.
 LOOKS_EACH = 64
+#: Most fingerprints that are compared with the rest of their key at once.
+WIDEST = 64
 
 
 def fingerprints(texts: pa.Array, shingle: int) -> np.ndarray:
@@ -77,18 +79,16 @@ def ring_close(x: np.ndarray, y: np.ndarray, masks: list[int], distance: int) ->
     From each start the cumulative differences of 1, 2, ... consecutive segments must stay
     within ``distance`` * length / segments; the chain over the whole ring is the full check.
     """
-    count, result = len(masks), np.zeros(len(x), bool)
+    count = len(masks)
     differ = (x ^ y).view(np.uint64)
-    parts = np.stack([np.bitwise_count(differ & np.uint64(m)) for m in masks]).astype(np.int64)
-    for start in range(count):
-        open_ = np.flatnonzero(~result)
-        total = np.zeros(len(open_), np.int64)
-        for length in range(1, count + 1):
-            total += parts[(start + length - 1) % count, open_]
-            within = total * count <= distance * length
-            open_, total = open_[within], total[within]
-        result[open_] = True
-    return result
+    parts = np.bitwise_count(differ & np.array(masks, np.uint64).reshape(-1, *[1] * differ.ndim))
+    ring = np.concatenate([parts, parts])
+    total = np.zeros_like(parts)
+    within = np.ones(parts.shape, bool)
+    for length in range(1, count + 1):
+        total += ring[length - 1:length - 1 + count]
+        within &= total <= distance * length // count
+    return within.any(axis=0)
 
 
 def _split(key: int, prints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,20 +129,25 @@ def _links(keys: np.ndarray, prints: np.ndarray, masks: list[int], distance: int
     for k in np.flatnonzero(sizes > FEW):
         rest = prints[cuts[k]:cuts[k + 1]]
         left = looks + LOOKS_EACH * len(rest)
-        frontier = []
+        frontier, width = rest[:0], 1
         while len(rest):
             if left < 0:
-                waiting = np.concatenate([np.array(frontier, np.int64), rest])
-                yield _batch(_split(int(keys[cuts[k]]), waiting, distance), True)
+                yield _batch(_split(int(keys[cuts[k]]), np.concatenate([frontier, rest]), distance), True)
                 break
-            if not frontier:
-                frontier, rest = [rest[0]], rest[1:]
-            one = frontier.pop()
-            left -= len(rest)
-            close = ring_close(np.full(len(rest), one), rest, masks, distance)
-            found.append((np.full(close.sum(), one), rest[close]))
-            frontier.extend(rest[close])
-            rest = rest[~close]
+            if not len(frontier):
+                frontier, rest = rest[:width], rest[width:]
+                a, b = np.triu_indices(len(frontier), 1)
+                close = ring_close(frontier[a], frontier[b], masks, distance)
+                found.append((frontier[a[close]], frontier[b[close]]))
+            some, frontier = frontier[:width], frontier[width:]
+            close = ring_close(some[:, None], rest, masks, distance)
+            one, other = np.nonzero(close)
+            found.append((some[one], rest[other]))
+            left -= close.size
+            reached = close.any(axis=0)
+            frontier, rest = np.concatenate([frontier, rest[reached]]), rest[~reached]
+            # Where few are close, more are compared at a time.
+            width = max(1, min(2 * width, WIDEST, (1 << 20) // max(len(rest), 1))) if len(one) <= width else 1
     yield _batch(tuple(np.concatenate([f[k] for f in found] or [np.empty(0, np.int64)]) for k in (0, 1)), False)
 
 
