@@ -266,3 +266,18 @@ def test_case_projections_hold_every_record_once(spark, odd_dir):
         if kind == "city":
             want = want.where(F.col("provinceShortName") == chosen)
         assert rows(got.where(F.col("table_name") == table).select(*record, *more)) == rows(want.select(*record, *more))
+
+
+@pytest.mark.parametrize("query", ["case_results_stream"])
+def test_case_job_keeps_decoded_messages_in_small_pieces(spark, small_dir, monkeypatch, query):
+    pieces, decode = [], SC.C.decode_case_messages
+
+    def counted(messages):
+        pieces.extend(n for _, n in messages.groupBy(F.spark_partition_id()).count().collect())
+        return decode(messages)
+
+    monkeypatch.setattr(SC.C, "decode_case_messages", counted)
+    monkeypatch.setattr(SC, "MESSAGES_PER_TASK", 20, raising=False)
+    getattr(stream_plans, query)(spark, small_dir).collect()
+    assert sum(pieces) == pq.read_metadata(os.path.join(small_dir, "case_feed.parquet")).num_rows
+    assert max(pieces) <= 25
