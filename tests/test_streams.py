@@ -268,7 +268,7 @@ def test_case_projections_hold_every_record_once(spark, odd_dir):
         assert rows(got.where(F.col("table_name") == table).select(*record, *more)) == rows(want.select(*record, *more))
 
 
-@pytest.mark.parametrize("query", ["case_results_stream"])
+@pytest.mark.parametrize("query", ["case_results_stream", "national_summary_stream"])
 def test_case_job_keeps_decoded_messages_in_small_pieces(spark, small_dir, monkeypatch, query):
     pieces, decode = [], SC.C.decode_case_messages
 
