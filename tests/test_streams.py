@@ -268,16 +268,21 @@ def test_case_projections_hold_every_record_once(spark, odd_dir):
         assert rows(got.where(F.col("table_name") == table).select(*record, *more)) == rows(want.select(*record, *more))
 
 
-@pytest.mark.parametrize("query", ["case_results_stream", "national_summary_stream"])
-def test_case_job_keeps_decoded_messages_in_small_pieces(spark, small_dir, monkeypatch, query):
+@pytest.mark.parametrize("query", ["case_results_stream", "national_summary_stream", "national_trend_stream"])
+def test_case_job_keeps_decoded_messages_in_small_pieces(spark, tmp_path, monkeypatch, query):
+    # Made-up messages: one province's record, sent 400 times.
+    record = {"locationId": 1, "provinceName": "Northshire", "provinceShortName": "North", "dateTime": "2022-03-01",
+              "confirmedCount": 5}
+    messages = [(None, bytearray(json.dumps(record).encode()), "cases", 0, i, datetime(2022, 3, 1)) for i in range(400)]
+    spark.createDataFrame(messages, ENVELOPE).coalesce(1).write.parquet(str(tmp_path / "case_feed.parquet"))
     pieces, decode = [], SC.C.decode_case_messages
 
-    def counted(messages):
-        pieces.extend(n for _, n in messages.groupBy(F.spark_partition_id()).count().collect())
-        return decode(messages)
+    def counted(batch):
+        pieces.extend(n for _, n in batch.groupBy(F.spark_partition_id()).count().collect())
+        return decode(batch)
 
     monkeypatch.setattr(SC.C, "decode_case_messages", counted)
     monkeypatch.setattr(SC, "MESSAGES_PER_TASK", 20, raising=False)
-    getattr(stream_plans, query)(spark, small_dir).collect()
-    assert sum(pieces) == pq.read_metadata(os.path.join(small_dir, "case_feed.parquet")).num_rows
+    getattr(stream_plans, query)(spark, str(tmp_path)).collect()
+    assert sum(pieces) == 400
     assert max(pieces) <= 25
