@@ -268,7 +268,8 @@ def test_case_projections_hold_every_record_once(spark, odd_dir):
         assert rows(got.where(F.col("table_name") == table).select(*record, *more)) == rows(want.select(*record, *more))
 
 
-@pytest.mark.parametrize("query", ["case_results_stream", "national_summary_stream", "national_trend_stream"])
+@pytest.mark.parametrize("query", ["case_results_stream", "national_summary_stream", "national_trend_stream",
+                                   "imported_ranking_stream"])
 def test_case_job_keeps_decoded_messages_in_small_pieces(spark, tmp_path, monkeypatch, query):
     # Made-up messages: one province's record, sent 400 times.
     record = {"locationId": 1, "provinceName": "Northshire", "provinceShortName": "North", "dateTime": "2022-03-01",
