Live national trend: parse each province's history once per batch

Symptom: For every batch, national_trend_stream worked out the history rows twice and parsed each history text several times on the way.
Evidence: Over 273,955 messages, two stages of 28 tasks went through the same histories, one only to learn their months. Spark had also copied the JSON parsing into a filter for empty arrays, where it ran again.
Fix: Histories are parsed before they are exploded, where no filter can copy the parsing, and a batch's newest history rows are kept while they are merged. An upsert now lists the partitions of its rows first and reads only those folders of the stored table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1418 -> 885 s, shuffle 1.53 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 15.10 -> 13.09 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 340 -> 340 MB; at 6 GB of input CPU 6913 -> 4051 s, shuffle 9.76 -> 9.76 GB, spill 3.75 -> 3.75 GB, read 83.67 -> 71.98 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 914 -> 914 MB; with hot keys, at 1 GB of input CPU 1437 -> 965 s, shuffle 1.53 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 15.29 -> 13.09 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 340 -> 340 MB.

@@ -34,9 +34,10 @@ def history_elements(records: DataFrame) -> DataFrame:
     written as a string or a number (``20220301.0`` is the day ``20220301``).
     The carrier's short name and id replace the element's own.
     """
-    provinces = province_records(records).select(
-        "locationId", "provinceShortName", *RECORD_ORDER,
-        J.parse_array(F.col("statisticsData")).alias("_arr"))
+    # Else Spark copies the parsing into a filter for empty arrays, and parses every history several times.
+    provinces = J.computed_once(province_records(records), [
+        *[F.col(c) for c in ("locationId", "provinceShortName", *RECORD_ORDER)],
+        J.parse_array(F.col("statisticsData")).alias("_arr")])
     exploded = provinces.select("locationId", "provinceShortName", *RECORD_ORDER,
                                 F.posexplode("_arr").alias("pos", "_el"))
     fields = F.col("_f")

@@ -26,7 +26,8 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
-            return spark.createDataFrame([], schema)
+            # Always false, so that Spark leaves the empty table out of its plans.
+            return spark.createDataFrame([], schema).where(F.lit(False))
         raise
 
 
@@ -46,10 +47,9 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[st
     merged rows of the touched partitions.
     """
     shared_dir(spark)
-    schema = updates.schema
-    touched = updates.select(partition).distinct()
-    stored = read_stored(spark, path, schema).select(*updates.columns).join(
-        touched, partition, "left_semi")
+    # One value per folder of the table, which lets Spark skip all other folders.
+    touched = [value for (value,) in updates.select(partition).distinct().collect()]
+    stored = read_stored(spark, path, updates.schema).select(*updates.columns).where(F.col(partition).isin(touched))
     if order:
         merged = latest_by_key(stored.unionByName(updates), list(keys), list(order))
     else:

@@ -11,7 +11,9 @@ from casegrid.plans import cases as case_plans
 from casegrid.plans import streams as stream_plans
 from casegrid.plans import supplies as supply_plans
 from casegrid.plans.streams import RESULT_SCHEMAS
-from casegrid.schemas import ENVELOPE
+from casegrid.operators import history as H
+from casegrid.schemas import CASE_RECORD_COLUMNS, ENVELOPE
+from casegrid.sinks.upsert import upsert
 from casegrid.sources.topics import stream_landed_topic
 from casegrid.streaming import cases as SC
 from casegrid.streaming import supplies as SS
@@ -287,3 +289,47 @@ def test_case_job_keeps_decoded_messages_in_small_pieces(spark, tmp_path, monkey
     getattr(stream_plans, query)(spark, str(tmp_path)).collect()
     assert sum(pieces) == 400
     assert max(pieces) <= 25
+
+
+def test_live_trend_reads_each_history_once(spark, tmp_path, monkeypatch):
+    # Made-up messages: the records of ten provinces, each with a history of one day.
+    history = json.dumps([{"dateId": 20220301, "confirmedCount": 2, "confirmedIncr": 1}])
+    messages = [(None, json.dumps({"locationId": i, "provinceShortName": f"P{i}", "dateTime": "2022-03-01",
+                                   "statisticsData": history}).encode(), "cases", 0, i, datetime(2022, 3, 1)) for i in range(10)]
+    spark.createDataFrame(messages, ENVELOPE).write.parquet(str(tmp_path / "case_feed.parquet"))
+    read, elements = spark.sparkContext.accumulator(0), SC.H.history_elements
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(SC.H, "history_elements", lambda records: elements(records.mapInArrow(counted, records.schema)))
+    trend = stream_plans.national_trend_stream(spark, str(tmp_path))
+    assert rows(trend) == [("20220301", 10, 20, 0, 0, 0)]
+    assert read.value == 10
+
+
+def test_histories_are_not_parsed_in_a_filter(spark):
+    # Made-up histories, with missing, empty and broken ones.
+    texts = [None, "", "[]", "{}", "null", '[{"dateId": "1"}] more', '[7, null, {}, {"dateId": null}, {"dateId": "1"}, {"dateId": 1}]',
+             '[{"dateId": "2", "deadCount": "3"}]']
+    records = spark.createDataFrame(list(enumerate(texts)), "locationId BIGINT, statisticsData STRING").select(
+        "*", F.lit("province").alias("kind"), F.lit(0).cast("timestamp").alias("ts"),
+        *[F.lit(None).cast("string").alias(c) for c in CASE_RECORD_COLUMNS if c not in ("locationId", "statisticsData", "kind", "ts")])
+    found = H.history_elements(records)
+    assert rows(found.select("locationId", "dateId", "pos", "deadCount")) == [(6, "1", 4, 0), (6, "1", 5, 0), (7, "2", 0, 3)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "parseJson" in plan
+    assert not [line for line in plan.splitlines() if "Filter" in line and "parseJson" in line]
+
+
+def test_an_upsert_reads_only_the_partitions_that_it_changes(spark, tmp_path):
+    path = str(tmp_path / "table")
+    table = lambda *given: spark.createDataFrame(list(given), "id INT, version INT, month STRING")
+    upsert(spark, table((1, 1, "2022-01"), (2, 1, "2022-02"), (3, 1, "2022-02")), path, ["id"], "month", ["version"])
+    # Made up for the test: a file that cannot be read, in the month that stays as it is.
+    (tmp_path / "table" / "month=2022-01" / "part-unreadable.parquet").write_text("no table")
+    merged = upsert(spark, table((2, 2, "2022-02"), (3, 0, "2022-02"), (4, 1, None)), path, ["id"], "month", ["version"])
+    assert rows(merged) == [(2, 2, "2022-02"), (3, 1, "2022-02"), (4, 1, None)]
+    assert rows(upsert(spark, table(), path, ["id"], "month", ["version"])) == []
