Moved flow: read each batch of movements and notes once

Symptom: For every batch, moved_flow_stream read both of its tables twice and worked out the changed flow rows twice.
Evidence: Over 3.4 million movements and as many notes, the first stage read 13.7 million rows: once for the movements and once for the notes. Two later stages each sent the same 356,639 flow rows through a shuffle.
Fix: Notes pass through the decoding beside the movements, and the changed flow rows are kept until they are stored. Stored parts that a batch does not touch are no longer read; the supply jobs share this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1873 -> 1476 s, shuffle 2.69 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 21.33 -> 6.53 GB, longest task 64 -> 56 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 7445 -> 6244 s, shuffle 13.39 -> 13.19 GB, spill 2.50 -> 3.05 GB, read 115.24 -> 37.13 GB, longest task 73 -> 59 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1642 -> 1395 s, shuffle 2.69 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 21.35 -> 6.53 GB, longest task 54 -> 52 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -7,6 +7,8 @@ item before any shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,14 +21,14 @@ KINDS = [kind for kind, _, _ in MOVEMENT_KINDS]
 MOVEMENT_ORDER = ["ts", "topic", "partition", "offset"]
 
 
-def decode_movement_messages(feed: DataFrame) -> DataFrame:
-    """Every landed row decoded, with ``reason`` null for an accepted movement."""
+def decode_movement_messages(feed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Every landed row decoded, with ``reason`` null for an accepted movement, and the columns ``carry`` beside it."""
     text = F.col("value").cast("string")
     parsed = J.accept_repeated_names(feed).select(
-        *MESSAGE_ID, F.col("timestamp").alias("ts"),
+        *MESSAGE_ID, F.col("timestamp").alias("ts"), *carry,
         F.when(F.is_valid_utf8(text), J.parse_object(text)).alias("_obj"))
     obj = F.col("_obj")
-    members = parsed.select(*MESSAGE_ID, "ts", "_obj",
+    members = parsed.select(*MESSAGE_ID, "ts", *carry, "_obj",
                             J.member(obj, "name").alias("_name"),
                             J.member(obj, "from").alias("_from"),
                             J.member(obj, "num").alias("_num"))
@@ -38,7 +40,7 @@ def decode_movement_messages(feed: DataFrame) -> DataFrame:
               .when(~F.coalesce(kind.isin(KINDS), F.lit(False)), F.lit("unknown_kind")))
     return J.computed_once(members, [*[F.col(c) for c in MESSAGE_ID], F.col("ts"),
                                      name.alias("name"), kind.alias("from"),
-                                     num.alias("num"), reason.alias("reason")])
+                                     num.alias("num"), reason.alias("reason"), *[F.col(c) for c in carry]])
 
 
 def decode_movements(feed: DataFrame) -> DataFrame:

@@ -69,8 +69,9 @@ def read_parts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def read_before(spark: SparkSession, path: str, schema: StructType, batch_id: int,
                 touched: DataFrame) -> DataFrame:
     """What earlier batches left in the ``touched`` parts, with the part and slot of each row."""
-    stored = read_stored(spark, path, _stored_schema(schema)).where(F.col("_v") < batch_id)
-    return _newest(stored.join(touched.select(PART).distinct(), PART, "left_semi"))
+    # One value per folder of the table, which lets Spark skip all other folders.
+    parts = [part for (part,) in touched.select(PART).distinct().collect()]
+    return _newest(read_stored(spark, path, _stored_schema(schema)).where(F.col(PART).isin(parts) & (F.col("_v") < batch_id)))
 
 
 def merge_parts(spark: SparkSession, delta: DataFrame, path: str, schema: StructType,

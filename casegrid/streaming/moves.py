@@ -58,11 +58,10 @@ def process_move_batch(spark: SparkSession, batch: DataFrame, batch_id: int, roo
     """Fold the movements and notes of one micro-batch into the stored messages and the flow."""
     shared_dir(spark)
     moves, flow = os.path.join(root, "moves"), os.path.join(root, "moved_flow")
-    decoded = P.decode_movement_messages(spread_rows(batch.where(F.col("note_id").isNull()).select(*ENVELOPE.names)))
-    notes = batch.where(F.col("note_id").isNotNull()).select(*MESSAGE_ID, *_NOTE)
+    # Notes go through the decoding too, where they are no movements, so that the batch is read only once.
+    decoded = P.decode_movement_messages(spread_rows(batch), carry=_NOTE)
     arrived = _merged(
-        decoded.where(F.col("reason").isNull()).select(*MESSAGE_ID, *_MOVEMENT)
-        .unionByName(notes, allowMissingColumns=True)
+        decoded.where(F.col("reason").isNull() | F.col("note_id").isNotNull())
         .withColumn(PART, F.floor(F.col("offset") / F.lit(OFFSETS_PER_PART)))).persist()
 
     before = (read_before(spark, moves, MOVES, batch_id, arrived)
@@ -70,10 +69,11 @@ def process_move_batch(spark: SparkSession, batch: DataFrame, batch_id: int, roo
               .select(PART, *MOVES.names).persist())
     change = (_flow(before, -1).unionByName(_flow(_merged(before.unionByName(arrived)), 1))
               .groupBy("day", "name", "from").agg(F.sum("movements").alias("movements"), F.sum("quantity").alias("quantity"))
-              .where((F.col("movements") != 0) | (F.col("quantity") != 0)))
-    merge_parts(spark, change.withColumn(PART, month_part()), flow, FLOW, batch_id,
+              .where((F.col("movements") != 0) | (F.col("quantity") != 0)).withColumn(PART, month_part()).persist())
+    merge_parts(spark, change, flow, FLOW, batch_id,
                 totals(["day", "name", "from"], ["movements", "quantity"]))
     merge_parts(spark, arrived, moves, MOVES, batch_id, _merged)
+    change.unpersist()
     before.unpersist()
     arrived.unpersist()
 

@@ -3,7 +3,7 @@
 import os
 import random
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 import model
 from casegrid.plans import streams as plans
 from casegrid.plans.supplies import daily_item_flow
-from casegrid.schemas import MOVEMENT_TIMES
+from casegrid.schemas import ENVELOPE, MOVEMENT_TIMES
 from casegrid.sources.topics import stream_landed_topic, stream_table
 from casegrid.streaming import moves as SM
 
@@ -96,3 +96,23 @@ def test_a_repeated_batch_and_a_correction(spark, tmp_path):
 def test_totals_are_those_of_the_sent_flow(spark, small_dir):
     sums = lambda df: rows(df.groupBy("name", "from").agg(F.sum("movements"), F.sum("quantity")))
     assert sums(plans.moved_flow_stream(spark, small_dir)) == sums(daily_item_flow(spark, small_dir))
+
+
+def test_a_batch_is_read_once(spark, tmp_path):
+    # Made-up movements and notes; the notes include one without a number and one about a message that never came.
+    moved = [(None, bytearray(f'{{"name": "masks", "from": "采购", "num": {i}}}'.encode()), "t", 0, i, datetime(2022, 3, 2)) for i in range(6)]
+    moved += [(None, None, "t", 0, 6, datetime(2022, 3, 2)), (None, bytearray(b"no movement"), None, None, None, None)]
+    noted = [(i, "t", 0, offset, datetime(2022, 2, 10), datetime(2022, 3, 3)) for i, offset in [(1, 0), (None, 1), (3, 6), (4, 99)]]
+    both = (spark.createDataFrame(moved, ENVELOPE)
+            .unionByName(spark.createDataFrame(noted, MOVEMENT_TIMES), allowMissingColumns=True))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    SM.process_move_batch(spark, both.mapInArrow(counted, both.schema), 0, str(tmp_path))
+    assert rows(SM.read_moved_flow(spark, str(tmp_path)).select(F.col("day").cast("string"), "movements", "quantity")) == [
+        ("2022-02-10", 1, 0), ("2022-03-02", 5, 15)]
+    assert read.value == len(moved) + len(noted)

@@ -333,3 +333,12 @@ def test_an_upsert_reads_only_the_partitions_that_it_changes(spark, tmp_path):
     merged = upsert(spark, table((2, 2, "2022-02"), (3, 0, "2022-02"), (4, 1, None)), path, ["id"], "month", ["version"])
     assert rows(merged) == [(2, 2, "2022-02"), (3, 1, "2022-02"), (4, 1, None)]
     assert rows(upsert(spark, table(), path, ["id"], "month", ["version"])) == []
+
+
+def test_applied_ranges_of_other_parts_are_not_read(spark, tmp_path):
+    path = str(tmp_path / "applied")
+    batch = lambda *offsets: spark.createDataFrame([("t", 0, o) for o in offsets], "topic string, partition int, offset bigint")
+    record_applied(spark, batch(0, 2_000_000_000), path, 0, "g")
+    # Made up for the test: a file that cannot be read, in a part that the next batch has no offsets of.
+    (tmp_path / "applied" / "_part=2" / "_slot=0" / "part-unreadable.parquet").write_text("no table")
+    assert rows(fresh_messages(spark, batch(0, 1), path, 1)) == [("t", 0, 1)]
