Pages to dashboard: cut each page's payload out once, and list a batch's days once

Symptom: For every batch, pages_to_dashboard_stream read the kept pages again to learn their days, and repeated the text search in each overview page while parsing it.
Evidence: Over 19,596 pages, the list of days read 19,596 rows twice, the second time only to look for emptied days in a quarantine table that did not exist yet. The plan had the search for the payload inside the JSON parsing, which uses its text several times.
Fix: The payload is a column of its own before it is parsed, the list of days is used again, and a new table is no longer searched for partitions to empty.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1886 -> 1407 s, shuffle 2.89 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 22.22 -> 18.95 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 8777 -> 5648 s, shuffle 13.92 -> 13.92 GB, spill 5.88 -> 5.89 GB, read 136.81 -> 116.14 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 1158 -> 1158 MB; with hot keys, at 1 GB of input CPU 1919 -> 1358 s, shuffle 2.89 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 22.15 -> 18.95 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -67,13 +67,14 @@ def publish_partitions(spark: SparkSession, rows: DataFrame, path: str, partitio
     ``rows`` must not be computed from the table at ``path`` itself. Partitions that ``touched``
     names and ``rows`` has no row for are emptied; their values must be plain names such as months.
     """
+    emptied = []
+    if touched is not None:
+        # Asked before the write: a new table has nothing to empty, and Spark then reads nothing for it.
+        stored = read_stored(spark, path, rows.schema)
+        emptied = (stored.select(partition).distinct().join(touched, partition, "left_semi")
+                   .join(rows, partition, "left_anti").collect())
     replace_partitions(rows, path, partition)
-    if touched is None:
-        return
-    stored = read_stored(spark, path, rows.schema)
-    emptied = (stored.select(partition).distinct().join(touched, partition, "left_semi")
-               .join(rows, partition, "left_anti"))
-    for (value,) in emptied.collect():
+    for (value,) in emptied:
         (rows.where(F.lit(False)).drop(partition).write.mode("overwrite")
          .option("partitionOverwriteMode", "static").parquet(f"{path}/{partition}={value}"))
 

@@ -37,15 +37,16 @@ def process_page_batch(spark: SparkSession, batch: DataFrame, batch_id: int, roo
      .partitionBy(PART).parquet(os.path.join(kept, f"batch_id={batch_id}")))
     schema = StructType([*FETCHED_PAGES.fields, StructField(PART, StringType()), StructField("batch_id", LongType())])
     pages = read_stored(spark, kept, schema)
-    days = pages.where(F.col("batch_id") == batch_id).select(PART).distinct()
     # At most one value per day, which lets Spark skip the folders of all other days.
-    touched = pages.where(F.col(PART).isin([day for (day,) in days.collect()]))
+    days = pages.where(F.col("batch_id") == batch_id).select(PART).distinct().collect()
+    touched = pages.where(F.col(PART).isin([day for (day,) in days]))
     found = W.crawl_results(touched.select(*FETCHED_PAGES.names)).persist()
     land_messages(W.case_messages(found.where(F.col("reason").isNull()), topic, partitions, F.col("fetched_at"), W.RECORD_ID),
                   topic_path, W.RECORD_ID)
     rejects = (found.where(F.col("reason").isNotNull()).select(*REJECTS.names, F.col("datetime").alias(PART))
                .dropDuplicates(["fetch_id", "locationId"]))
-    publish_partitions(spark, rejects, os.path.join(root, "crawl_rejects"), PART, days)
+    publish_partitions(spark, rejects, os.path.join(root, "crawl_rejects"), PART,
+                       spark.createDataFrame(days, f"{PART} STRING"))
     found.unpersist()
 
 
